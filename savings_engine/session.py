@@ -29,18 +29,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Only a local-mode session without the setting gets a fresh folder of its
-    own, set on the session so later calls agree; on a cluster the setting
-    is required, because a machine-local folder is not visible to executors.
+    own; on a cluster the setting is required, because a machine-local
+    folder is not visible to executors.  The folder becomes the context's
+    checkpoint folder, so ``DataFrame.checkpoint`` writes there too.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="savings-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="savings-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
