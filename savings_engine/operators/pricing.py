@@ -33,19 +33,23 @@ def base_prices(actions: DataFrame, clubs: Sequence[int] | None = None) -> DataF
 
 
 def markdown_price_pairs(
-    actions: DataFrame, day: date, clubs: Sequence[int] | None = None
+    actions: DataFrame,
+    day: date,
+    clubs: Sequence[int] | None = None,
+    markdown_actions: DataFrame | None = None,
 ) -> DataFrame:
     """Every (base price, live markdown) pair of an item at a club that saves money.
 
     The join is an equi-join on (itemnbr, clubnbr) followed by the amount test,
     so Spark picks a hash or sort-merge join and the club and type filters
     reach the Parquet scan.  Duplicate rows pair up as they are: every pair
-    counts.
+    counts.  ``markdown_actions`` reads the markdown side from a second
+    source of the same rows, as a stream-stream join needs.
     """
     bp = base_prices(actions, clubs).select(
         "itemnbr", "clubnbr", F.col("retailamount").alias("bp_amount")
     )
-    md = live_markdowns(actions, day, clubs).select(
+    md = live_markdowns(markdown_actions if markdown_actions is not None else actions, day, clubs).select(
         "itemnbr",
         "clubnbr",
         F.col("retailamount").alias("md_amount"),
