@@ -69,7 +69,32 @@ def fill_blank_or_null(c: Column, default: str) -> Column:
 
 
 def timestamp_text(ts: Column, pattern: str = TIMESTAMP_PATTERN) -> Column:
-    return F.date_format(ts, pattern)
+    """Render a zone-less timestamp in one of the feed layouts.
+
+    The text is cut from the timestamp's own string form, so the session
+    time zone never shifts it (``date_format`` would pass through it).
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    if pattern == TIMESTAMP_PATTERN:
+        return F.substring(text, 1, 19)
+    if pattern == FLAT_OVERRIDE_TIME_PATTERN:
+        return F.substring(text, 1, 16)
+    if pattern == OVERRIDE_TIME_PATTERN:
+        hour12 = (F.hour(ts) + 11) % 12 + 1
+        return F.concat(
+            F.substring(text, 1, 11), F.lpad(hour12.cast("string"), 2, "0"), F.substring(text, 14, 3)
+        )
+    raise ValueError(f"unsupported timestamp layout {pattern!r}")
+
+
+def date_text(d: Column) -> Column:
+    """A date as ``yyyy-MM-dd``."""
+    return d.cast("date").cast("string")
+
+
+def timestamp_literal(ts) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone applies."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def item_struct(item_id: Column, product_id: Column, item_type: Column, status: Column) -> Column:
@@ -95,8 +120,8 @@ def formatted_override(
     """An override struct: club or 0, bounds formatted or ''."""
     return override_struct(
         F.coalesce(club.cast("int"), F.lit(0)),
-        F.coalesce(F.date_format(start, pattern), F.lit("")),
-        F.coalesce(F.date_format(end, pattern), F.lit("")),
+        F.coalesce(timestamp_text(start, pattern), F.lit("")),
+        F.coalesce(timestamp_text(end, pattern), F.lit("")),
     )
 
 

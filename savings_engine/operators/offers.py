@@ -31,13 +31,14 @@ from savings_engine.functions.savings import (
     mapping_status,
     money,
     placeholder_override,
+    timestamp_literal,
     timestamp_text,
 )
 
 
 def is_live(as_of: datetime) -> Column:
     """Both bounds inclusive; a NULL bound fails."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = timestamp_literal(as_of)
     return (F.col("start_datetime") <= t) & (F.col("end_datetime") >= t)
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from savings_engine.config import DEFAULT_CLUBS, DEFAULT_DAY
 from savings_engine.functions.savings import (
-    DATE_PATTERN,
     DEFAULT_ITEM_TYPE,
     club_item_id,
+    date_text,
     empty_strings,
     item_struct,
     mapping_status,
@@ -49,8 +49,8 @@ def clearance_records(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.select(
         club_item_id(F.col("clubnbr"), F.col("itemnbr")).alias("savingsId"),
         F.lit(CLEARANCE).alias("savingsType"),
-        F.date_format("effectivedate", DATE_PATTERN).alias("startDate"),
-        F.date_format("expirationdate", DATE_PATTERN).alias("endDate"),
+        date_text(F.col("effectivedate")).alias("startDate"),
+        date_text(F.col("expirationdate")).alias("endDate"),
         F.lit("UTC").alias("timeZone"),
         F.lit("AMOUNT_OFF").alias("discountType"),
         money(F.col("originalamount")).alias("basePrice"),
@@ -125,8 +125,8 @@ def clearance_matched_records(pairs: DataFrame, active: DataFrame) -> DataFrame:
     return joined.select(
         club_item_id(F.col("clubnbr"), F.col("itemnbr")).alias("savingsId"),
         F.lit(CLEARANCE).alias("savingsType"),
-        F.date_format("effectivedate", DATE_PATTERN).alias("startDate"),
-        F.date_format("expirationdate", DATE_PATTERN).alias("endDate"),
+        date_text(F.col("effectivedate")).alias("startDate"),
+        date_text(F.col("expirationdate")).alias("endDate"),
         F.lit("UTC").alias("timeZone"),
         F.lit("AMOUNT_OFF").alias("discountType"),
         F.col("originalamount").cast("string").alias("basePrice"),
