@@ -10,16 +10,34 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for large runs: adaptive execution re-plans joins from measured
+# sizes, splits skewed join partitions and coalesces small shuffle partitions
+# towards the advisory size; streaming state lives in RocksDB, on local disk
+# with checkpointed changelogs, so unbounded state does not fill the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "savings-engine", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, AQE, no web UI."""
+    """A session with the settings the jobs assume: UTC clock, adaptive
+    execution, no web UI; ``conf`` keys use ``_`` for ``.``."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
     for key, value in conf.items():
         builder = builder.config(key.replace("_", "."), value)
     return builder.getOrCreate()
