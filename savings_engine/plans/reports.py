@@ -655,3 +655,26 @@ t AS (SELECT membership_nbr, unnest(string_split(prod_id, ',')) AS tok,
 SELECT t.membership_nbr, CAST(t.rank AS INTEGER) AS rank, t.tok AS prod_id, f.on_offer, f.on_clearance
 FROM t JOIN f ON t.tok = f.prod_id
 """
+
+
+def offers_ending_soon(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Live valid offers ending within ``days`` days of the run instant, per
+    source, discount type and end day, for merchandising follow-up."""
+    from savings_engine.functions.savings import timestamp_literal
+
+    t = Tables(spark, tables_dir)
+    horizon = timestamp_literal(as_of) + F.expr(f"INTERVAL {int(days)} DAYS")
+    ending = _live_valid(t, as_of).filter(F.col("end_datetime") < horizon)
+    return ending.groupBy(
+        "offer_source", "discount_type", F.to_date("end_datetime").alias("end_day")
+    ).agg(F.count(F.lit(1)).alias("offers"))
+
+
+OFFERS_ENDING_SOON_SQL = f"""
+SELECT offer_source, discount_type, CAST(end_datetime AS DATE) AS end_day, count(*) AS offers
+FROM ({_Q['live_any']}) o
+WHERE end_datetime < TIMESTAMP '2026-03-15 12:00:00' + INTERVAL 7 DAY
+GROUP BY ALL
+"""
