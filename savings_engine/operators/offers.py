@@ -184,12 +184,15 @@ def _repeat_each(counted: Column, times: Column, render=None) -> Column:
     )
 
 
-def nest_offers(parts: DataFrame, multiplicity: str = "product") -> DataFrame:
+def nest_offers(
+    parts: DataFrame, multiplicity: str = "product", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Savings records from :func:`offer_parts`.
 
     ``multiplicity="product"`` lists each member, item and override once per
     flat row, as the flat join would; ``"once"`` lists each child row once,
-    the form for very large audiences.
+    the form for very large audiences.  ``keep`` names extra columns of
+    ``parts`` to carry after the record's columns.
     """
     member_rows = F.coalesce(F.col("member_rows"), F.lit(0))
     override_rows = F.coalesce(F.col("override_rows"), F.lit(0))
@@ -218,6 +221,7 @@ def nest_offers(parts: DataFrame, multiplicity: str = "product") -> DataFrame:
         members.alias("members"),
         items.alias("items"),
         overrides.alias("clubOverrides"),
+        *keep,
     )
 
 
