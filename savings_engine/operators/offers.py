@@ -66,7 +66,7 @@ def live_valid_offers(
     return offers.filter(is_live(as_of) & has_valid_discount() & from_sources(sources))
 
 
-def offer_header(offers: DataFrame) -> list[Column]:
+def offer_header() -> list[Column]:
     """The eleven header columns of an offer's savings record, in order."""
     return [
         F.col("offer_id").cast("string").alias("savingsId"),
@@ -217,7 +217,7 @@ def nest_offers(
         F.array_repeat(placeholder_override(), override_times.cast("int")),
     ).otherwise(_repeat_each(F.col("override_counts"), override_times))
     return parts.select(
-        *offer_header(parts),
+        *offer_header(),
         members.alias("members"),
         items.alias("items"),
         overrides.alias("clubOverrides"),

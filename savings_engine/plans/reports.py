@@ -72,7 +72,8 @@ def clearance_by_club(spark: SparkSession, tables_dir: str, day: date = DEFAULT_
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("item_number").alias("distinct_items"),
         F.sum("discountValue").cast("decimal(38,2)").alias("total_discount"),
-        F.avg("discountValue").cast("double").alias("avg_discount"),
+        # The exact decimal sum over the count, so every engine gets the same double.
+        (F.sum("discountValue").cast("double") / F.count(F.lit(1))).alias("avg_discount"),
         F.max("discountValue").cast("decimal(38,2)").alias("max_discount"),
         F.count_if(F.col("prod_id") == "").alias("missing_product"),
     )
@@ -263,7 +264,10 @@ def discount_summary_by_type(
         F.count(F.lit(1)).alias("offers"),
         F.min("discount_value").alias("min_value"),
         F.max("discount_value").alias("max_value"),
-        F.avg("discount_value").alias("mean_value"),
+        # Summed as exact decimals, so the mean does not depend on summation order.
+        (
+            F.sum(F.col("discount_value").cast("decimal(38,9)")).cast("double") / F.count(F.lit(1))
+        ).alias("mean_value"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY discount_value)").alias("median_value"),
     )
 
@@ -482,7 +486,7 @@ FROM ({_Q['clearance_rows']}) r GROUP BY ALL
 CLEARANCE_BY_CLUB_SQL = f"""
 SELECT club, count(*) AS records, count(DISTINCT item_number) AS distinct_items,
        CAST(sum(discountValue) AS DECIMAL(38,2)) AS total_discount,
-       CAST(avg(discountValue) AS DOUBLE) AS avg_discount,
+       CAST(sum(discountValue) AS DOUBLE) / count(*) AS avg_discount,
        CAST(max(discountValue) AS DECIMAL(38,2)) AS max_discount,
        count_if(prod_id = '') AS missing_product
 FROM ({_Q['clearance_rows']}) r GROUP BY club
@@ -570,7 +574,8 @@ SELECT offer_source, discount_type, channel, count(*) AS offers FROM d GROUP BY
 
 DISCOUNT_SUMMARY_BY_TYPE_SQL = f"""
 SELECT discount_type, count(*) AS offers, min(discount_value) AS min_value,
-       max(discount_value) AS max_value, avg(discount_value) AS mean_value,
+       max(discount_value) AS max_value,
+       CAST(sum(CAST(discount_value AS DECIMAL(38,9))) AS DOUBLE) / count(*) AS mean_value,
        quantile_disc(discount_value, 0.5) AS median_value
 FROM ({_Q['live_any']}) o GROUP BY discount_type
 """
