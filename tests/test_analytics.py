@@ -83,3 +83,33 @@ def test_overlap_prune_keeps_every_qualifying_pair(spark):
     got = {(r.offer_a, r.offer_b): (r.shared, r.jaccard) for r in graph.audience_overlap(audience, 2).collect()}
     assert got == {(1, 2): (5, 0.5), (1, 3): (2, 2 / 11), (2, 3): (2, 2 / 6)}
     assert graph.audience_overlap(audience, 3).count() == 1
+
+
+def test_sketches_on_built_rows(spark, scratch_dir):
+    # Made-up tables: repeated audience rows, NULL members, an offer that is not live,
+    # and recommendation lists with empty and repeated tokens.
+    import os
+    from datetime import datetime
+
+    from savings_engine.schemas import RAW_SCHEMAS
+
+    live = (datetime(2026, 1, 1), datetime(2026, 6, 1))
+    offers = [
+        (1, "TIO", *live, "CST", "AMOUNT_OFF", 1.0, [], [1], []),
+        (2, "Tetris", *live, "CST", "AMOUNT_OFF", 1.0, [], [1], []),
+        (3, "TIO", datetime(2025, 1, 1), datetime(2025, 2, 1), "CST", "AMOUNT_OFF", 1.0, [], [1], []),
+        (4, "TIO", *live, "CST", "AMOUNT_OFF", 1.0, [], [1], []),
+    ]
+    members = [(1, m) for m in range(30)] * 2 + [(1, None), (2, 5), (2, 5), (3, 7), (4, None)]
+    recs = [(1, "a,b,a,,c"), (2, "a,"), (3, None), (3, ""), (4, "b,b,b")]
+    tables = {"offers": offers, "member_offers": members, "recommendations": recs}
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame(tables.get(name, []), schema).write.parquet(
+            os.path.join(scratch_dir, f"{name}.parquet")
+        )
+    sizes = {r.offer_id: r.approx_members for r in analytics.approx_audience_sizes(spark, scratch_dir).collect()}
+    assert sizes == {1: 30, 2: 1, 4: 0}
+    reach = {r.offer_source: r.approx_members for r in analytics.approx_member_reach(spark, scratch_dir).collect()}
+    assert reach == {"TIO": 30, "Tetris": 1}
+    top = {r.prod_id: r.est_rows for r in analytics.approx_top_recommended_products(spark, scratch_dir, k=2).collect()}
+    assert top == {"a": 2, "b": 2}
