@@ -12,12 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings for large runs: adaptive execution re-plans joins from measured
 # sizes, splits skewed join partitions and coalesces small shuffle partitions
-# towards the advisory size; streaming state lives in RocksDB, on local disk
-# with checkpointed changelogs, so unbounded state does not fill the heap.
+# up to the advisory size (not down to the core count, which leaves many
+# tiny tasks); streaming state lives in RocksDB, on local disk with
+# checkpointed changelogs, so unbounded state does not fill the heap.
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass": (
