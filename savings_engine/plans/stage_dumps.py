@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +64,20 @@ def write_stage_dumps(
 def offer_feed_stage_dumps(
     spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Dump the stages to a fresh folder and list them with their line counts."""
-    paths = write_stage_dumps(spark, tables_dir, fresh_folder(spark, "stage_dumps"), as_of)
-    listed = [
-        spark.read.text(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(stage).alias("stage"), F.lit(path).alias("path"), "rows"
-        )
-        for stage, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, listed)
+    """Dump the stages to a fresh folder and list them with their line counts.
+
+    The dumps are read back in one job; each line is attributed to its stage
+    by the folder of the file it came from.
+    """
+    root = fresh_folder(spark, "stage_dumps")
+    paths = write_stage_dumps(spark, tables_dir, root, as_of)
+    stages = spark.createDataFrame(
+        [(stage, path) for stage, path in paths.items()], "stage string, path string"
+    )
+    lines = spark.read.text(list(paths.values())).select(
+        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("stage")
+    )
+    counts = lines.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"))
+    return stages.join(counts, "stage", "left").select(
+        "stage", "path", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
