@@ -26,6 +26,7 @@ from savings_engine.config import (
 from savings_engine.functions.recommendation import split_product_list
 from savings_engine.functions.savings import MISSING, MULTI_MAPPED, NORMAL
 from savings_engine.operators import catalog, pricing
+from savings_engine.operators.intervals import merge_intervals
 from savings_engine.operators import offers as ops
 from savings_engine.plans.clearance import clearance_from_tables
 from savings_engine.sources.tables import Tables
@@ -106,8 +107,9 @@ def markdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item and club's markdown rows merged into continuous episodes.
 
     Rows that overlap or touch (next start at most one day after the running
-    end) merge.  A window per (item, club) orders the rows once; the running
-    maximum end decides where an episode starts.
+    end) merge.  The merge is a two-level parallel scan (see
+    ``operators.intervals``), so an item and club with very many markdown
+    rows is spread over many tasks.
     """
     actions = Tables(spark, tables_dir).retail_actions
     md = actions.filter(
@@ -115,23 +117,11 @@ def markdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("effectivedate").isNotNull()
         & F.col("expirationdate").isNotNull()
         & (F.col("effectivedate") <= F.col("expirationdate"))
-    ).select("itemnbr", "clubnbr", "effectivedate", "expirationdate")
-    w = Window.partitionBy("itemnbr", "clubnbr").orderBy("effectivedate", "expirationdate")
-    prev_end = F.max("expirationdate").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = md.withColumn(
-        "starts",
-        F.when(
-            prev_end.isNull() | (F.col("effectivedate") > F.date_add(prev_end, 1)), F.lit(1)
-        ).otherwise(F.lit(0)),
-    )
-    episodes = starts.withColumn(
-        "episode", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return episodes.groupBy("itemnbr", "clubnbr", "episode").agg(
-        F.min("effectivedate").alias("episode_start"),
-        F.max("expirationdate").alias("episode_end"),
-        F.count(F.lit(1)).alias("markdown_rows"),
-    ).drop("episode")
+    )
+    episodes = merge_intervals(md, ["itemnbr", "clubnbr"], "effectivedate", "expirationdate")
+    return episodes.select(
+        "itemnbr", "clubnbr", "episode_start", "episode_end", F.col("rows").alias("markdown_rows")
+    )
 
 
 def markdown_calendar_daily(
