@@ -8,7 +8,7 @@ shuffled once per job however many feeds use it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from savings_engine.config import ACTIVE_STATUS
@@ -69,14 +69,13 @@ def distinct_item_products(active: DataFrame) -> DataFrame:
 def item_products_with_count(active: DataFrame) -> DataFrame:
     """Every distinct active (item, product) pair with the item's product count.
 
-    The count is a window over the already distinct pairs, so the pairs need
-    no join back to an aggregate.
+    The count is a partial aggregate joined back on the item, rather than a
+    window, so an item with very many products is split by adaptive skew
+    handling instead of being counted in one task.
     """
     pairs = distinct_item_products(active)
-    return pairs.withColumn(
-        "product_count",
-        F.count(F.lit(1)).over(Window.partitionBy("item_nbr")),
-    )
+    counts = pairs.groupBy("item_nbr").agg(F.count(F.lit(1)).alias("product_count"))
+    return pairs.join(counts, "item_nbr")
 
 
 def offer_product_cogroup(offer_items: DataFrame, active: DataFrame) -> DataFrame:
