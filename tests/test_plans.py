@@ -60,3 +60,32 @@ def test_reformat_timestamp_text(spark):
     got = [r[0] for r in df.select(reformat_timestamp_text(F.col("t"), "yyyy-MM-dd HH:mm")).collect()]
     assert got == ["2020-01-01 17:05", "", ""]
 
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from savings_engine.plans import reports as r
+
+    jobs = [clearance.clearance_feed_all_clubs, offer_feeds.broad_offer_feed, r.markdown_episodes]
+    tables = data_dir("odd")
+
+    def run():
+        return [sorted(map(repr, job(spark, tables).collect())) for job in jobs]
+
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(run())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert results[0] == results[1]
+
+
+def test_catalogue_lookup_keeps_the_pair_rows(spark):
+    from savings_engine.operators import pricing
+    from savings_engine.sources.tables import Tables
+
+    t = Tables(spark, data_dir("odd"))
+    pairs = pricing.markdown_price_pairs(t.retail_actions, clearance.DEFAULT_DAY, None)
+    assert clearance.clearance_from_tables(t, clearance.DEFAULT_DAY, None).count() == pairs.count()
