@@ -17,19 +17,34 @@ from savings_engine.config import BROAD_SOURCES, DEFAULT_AS_OF, DEFAULT_CLUBS
 from savings_engine.operators import catalog, pricing
 from savings_engine.operators import offers as ops
 from savings_engine.plans.clearance import clearance_records
-from savings_engine.session import fresh_folder
+from savings_engine.session import checkpoint_root, fresh_folder
 from savings_engine.sources.sinks import write_json_lines
 from savings_engine.sources.tables import Tables
 
 
-def feed_stages(tables: Tables, as_of: datetime, clubs: Sequence[int] | None) -> dict[str, DataFrame]:
-    """The intermediate frames of the broad offer feed and the clearance feed."""
+def feed_stages(
+    tables: Tables, as_of: datetime, clubs: Sequence[int] | None, materialize: bool = False
+) -> dict[str, DataFrame]:
+    """The intermediate frames of the broad offer feed and the clearance feed.
+
+    With ``materialize`` the frames that later stages build on (lookup,
+    offer aggregates, price pairs) are checkpointed, so writing every stage
+    computes each of them once.
+    """
+
+    def shared(frame: DataFrame) -> DataFrame:
+        return frame.checkpoint() if materialize else frame
+
+    if materialize:
+        checkpoint_root(tables.spark)
     active = catalog.active_item_products(tables.item_products, tables.products)
-    lookup = catalog.item_product_lookup(active)
+    lookup = shared(catalog.item_product_lookup(active))
     offers = ops.live_valid_offers(tables.offers, as_of, BROAD_SOURCES)
     ids = offers.select("offer_id")
-    parts = ops.offer_parts(offers, tables.member_offers, tables.offer_items, tables.club_overrides, lookup)
-    pairs = pricing.markdown_price_pairs(tables.retail_actions, as_of.date(), clubs)
+    parts = shared(
+        ops.offer_parts(offers, tables.member_offers, tables.offer_items, tables.club_overrides, lookup)
+    )
+    pairs = shared(pricing.markdown_price_pairs(tables.retail_actions, as_of.date(), clubs))
     return {
         "active_item_products": active,
         "item_product_lookup": lookup,
@@ -54,7 +69,7 @@ def write_stage_dumps(
 ) -> dict[str, str]:
     """Write every stage under ``output_dir``; return stage name to path."""
     paths = {}
-    for stage, frame in feed_stages(Tables(spark, tables_dir), as_of, clubs).items():
+    for stage, frame in feed_stages(Tables(spark, tables_dir), as_of, clubs, materialize=True).items():
         path = f"{output_dir.rstrip('/')}/{stage}"
         write_json_lines(frame, path)
         paths[stage] = path
