@@ -24,7 +24,6 @@ OVERRIDE_TIME_PATTERN = "yyyy-MM-dd hh:mm"
 FLAT_OVERRIDE_TIME_PATTERN = "yyyy-MM-dd HH:mm"
 # Layout of offer bounds.
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
-DATE_PATTERN = "yyyy-MM-dd"
 
 
 def empty_strings() -> Column:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from savings_engine.sources.tables import table_path
-
 
 def read_table_stream(
     spark: SparkSession,
@@ -41,14 +39,6 @@ def read_table_stream(
     return reader.parquet(source_dir)
 
 
-def stream_raw_table(
-    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType
-) -> DataFrame:
-    """Stream one raw table file of a tables folder."""
-    file_name = table_path(tables_dir, name).rsplit("/", 1)[1]
-    return read_table_stream(spark, tables_dir.rstrip("/"), schema, file_name)
-
-
 def start_append(
     df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:

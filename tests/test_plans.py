@@ -89,3 +89,20 @@ def test_catalogue_lookup_keeps_the_pair_rows(spark):
     t = Tables(spark, data_dir("odd"))
     pairs = pricing.markdown_price_pairs(t.retail_actions, clearance.DEFAULT_DAY, None)
     assert clearance.clearance_from_tables(t, clearance.DEFAULT_DAY, None).count() == pairs.count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        clearance.clearance_feed,
+        offer_feeds.broad_offer_feed,
+        offer_feeds.personalized_offer_feed,
+        offer_feeds.personalized_offer_feed_once,
+        publish.savings_daily_publish,
+    ],
+    ids=lambda j: j.__name__,
+)
+def test_feeds_have_the_savings_record_schema(spark, job):
+    from savings_engine.schemas import SAVINGS_RECORD, same_types
+
+    assert same_types(job(spark, TABLES).schema, SAVINGS_RECORD)
