@@ -63,3 +63,26 @@ def test_fresh_folders_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = fresh_folder(spark, "job"), fresh_folder(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_timestamp_layouts_match_python_on_random_instants(spark):
+    import random
+
+    rng = random.Random(11)
+    instants = [
+        datetime(rng.randrange(1990, 2040), rng.randrange(1, 13), rng.randrange(1, 29),
+                 rng.randrange(24), rng.randrange(60), rng.randrange(60), rng.choice([0, rng.randrange(10**6)]))
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp_ntz")
+    got = df.select(
+        F.col("t"),
+        fs.timestamp_text(F.col("t")).alias("a"),
+        fs.timestamp_text(F.col("t"), fs.OVERRIDE_TIME_PATTERN).alias("b"),
+        fs.timestamp_text(F.col("t"), fs.FLAT_OVERRIDE_TIME_PATTERN).alias("c"),
+    ).collect()
+    for r in got:
+        t = r.t
+        assert r.a == t.strftime("%Y-%m-%d %H:%M:%S")
+        assert r.b == t.strftime("%Y-%m-%d %I:%M")
+        assert r.c == t.strftime("%Y-%m-%d %H:%M")
