@@ -30,9 +30,13 @@ def empty_strings() -> Column:
     return F.array().cast(STRING_ARRAY)
 
 
-def money(c: Column) -> Column:
-    """Money as ``decimal(38,9)``; subtract before casting to keep the scale."""
-    return c.cast(MONEY)
+def money(c: Column, safe: bool = False) -> Column:
+    """Money as ``decimal(38,9)``; subtract before casting to keep the scale.
+
+    A value too large for the type raises under ANSI mode; with ``safe`` it
+    becomes NULL instead.  (Spark casts an infinite double to NULL either way.)
+    """
+    return c.try_cast(MONEY) if safe else c.cast(MONEY)
 
 
 def club_item_id(club: Column, item: Column) -> Column:

@@ -86,3 +86,12 @@ def test_timestamp_layouts_match_python_on_random_instants(spark):
         assert r.a == t.strftime("%Y-%m-%d %H:%M:%S")
         assert r.b == t.strftime("%Y-%m-%d %I:%M")
         assert r.c == t.strftime("%Y-%m-%d %H:%M")
+
+
+def test_money_casts_raise_or_null_on_request(spark):
+    import pytest as _pytest
+
+    df = spark.createDataFrame([(1.5,), (1e40,)], "v double")
+    assert [r[0] for r in df.select(fs.money(F.col("v"), safe=True)).collect()][1] is None
+    with _pytest.raises(Exception):
+        df.select(fs.money(F.col("v"))).collect()
