@@ -33,8 +33,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
     With ``check`` the footer schema is compared first (a metadata read, no
     scan), and a mismatch raises :class:`SchemaMismatch`.
     """
+    return read_path(spark, table_path(tables_dir, name), name, check)
+
+
+def read_path(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
+    """Read the Parquet dataset at ``path`` as raw table ``name``."""
     declared = RAW_SCHEMAS[name]
-    path = table_path(tables_dir, name)
     if check:
         found = spark.read.parquet(path).schema
         if not same_types(found, declared):
@@ -47,18 +51,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
 
 @dataclass
 class Tables:
-    """The raw tables of one directory, read lazily on first use."""
+    """The raw tables of one directory, read lazily on first use.
+
+    ``locations`` maps a table name to its own Parquet path, for tables kept
+    elsewhere than ``tables_dir``.
+    """
 
     spark: SparkSession
     tables_dir: str
     check: bool = True
+    locations: dict[str, str] | None = None
 
     def __post_init__(self) -> None:
         self._cache: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name, self.check)
+            path = (self.locations or {}).get(name)
+            if path is None:
+                self._cache[name] = read_table(self.spark, self.tables_dir, name, self.check)
+            else:
+                self._cache[name] = read_path(self.spark, path, name, self.check)
         return self._cache[name]
 
     @property

@@ -138,3 +138,14 @@ def test_schema_mismatch_is_rejected(spark, scratch_dir):
     assert read_table(spark, bad_dir, "products").count() == 1
     with pytest.raises(SchemaMismatch):
         read_table(spark, bad_dir, "item_products")
+
+
+def test_tables_can_live_in_other_places(spark, scratch_dir):
+    from savings_engine.plans.clearance import clearance_from_tables, clearance_feed
+    from savings_engine.sources.tables import Tables
+
+    elsewhere = os.path.join(scratch_dir, "pricing", "actions.parquet")
+    read_table(spark, TABLES, "retail_actions").write.parquet(elsewhere)
+    tables = Tables(spark, TABLES, locations={"retail_actions": elsewhere})
+    moved = clearance_from_tables(tables, date(2026, 3, 15), (6279,))
+    assert ids(moved) == ids(clearance_feed(spark, TABLES))
