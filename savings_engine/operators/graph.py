@@ -8,46 +8,84 @@ from pyspark.sql import functions as F
 from savings_engine.session import checkpoint_root
 
 
-def connected_items(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its smallest neighbour to its larger neighbours."""
+    both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    both = both.toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("m")).withColumn("m", F.least("m", "node"))
+    return (
+        both.filter(F.col("other") > F.col("node"))
+        .join(least, "node")
+        .select(F.col("other").alias("high"), F.col("m").alias("low"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its smallest neighbour to its smaller neighbours and itself."""
+    least = edges.groupBy("high").agg(F.min("low").alias("m"))
+    moved = (
+        edges.join(least, "high")
+        .filter(F.col("low") > F.col("m"))
+        .select(F.col("low").alias("high"), F.col("m").alias("low"))
+    )
+    return moved.union(least.select("high", F.col("m").alias("low"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as two id columns.
+
+    Returns ``node`` and ``component``, the smallest node of its component,
+    for every node with an edge to another one; self-edges and edges with a
+    NULL end are ignored.
+
+    Alternates large-star and small-star steps, which turn every component
+    into a star around its smallest node in a number of rounds that grows
+    with the logarithm of its size, whatever the order of the ids.  Every
+    round is checkpointed, so lineage stays one round deep.
+    """
+    checkpoint_root(edges.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    current = (
+        edges.filter(a != b)
+        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .distinct()
+        .checkpoint()
+    )
+
+    def mark(df: DataFrame) -> tuple:
+        hashes = F.xxhash64("high", "low").cast("decimal(38,0)")
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(hashes)).first())
+
+    before = mark(current)
+    while before[0]:
+        current = _small_star(_large_star(current)).checkpoint()
+        after = mark(current)
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
+        current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
+
+def connected_items(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite item-product graph.
 
     ``edges`` has columns ``item`` and ``product``.  Returns ``item`` and
-    ``component``, the smallest item of its component.
-
-    Each round lowers every item's label to the smallest label among items
-    sharing a product with it, then jumps each label to its own label
-    (pointer jumping), which shortens chains geometrically.  Every round is
-    checkpointed to the session's checkpoint folder, so lineage stays one
-    round deep and a lost executor recomputes at most one round.  Products
-    held by very many items are reduced with map-side partial ``min``.
+    ``component``, the smallest item of its component.  Items sharing a
+    product are linked to the product's smallest item, so a product held by
+    very many items adds one edge per item.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select("item", "product").distinct().checkpoint()
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
-        product_label = (
-            edges.join(labels, "item").groupBy("product").agg(F.min("label").alias("label"))
-        )
-        spread = (
-            edges.join(product_label, "product").groupBy("item").agg(F.min("label").alias("label"))
-        )
-        jumped = (
-            spread.alias("s")
-            .join(spread.alias("t"), F.col("s.label") == F.col("t.item"))
-            .select(F.col("s.item").alias("item"), F.least("s.label", "t.label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "item")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges = edges.select("item", "product").distinct()
+    head = edges.groupBy("product").agg(F.min("item").alias("head"))
+    components = connected_components(edges.join(head, "product").select("item", "head"))
+    return (
+        edges.select("item")
+        .distinct()
+        .join(components, F.col("item") == F.col("node"), "left")
+        .select("item", F.coalesce("component", "item").alias("component"))
+    )
 
 
 def pairs_of(sorted_ids: Column) -> Column:
