@@ -163,19 +163,22 @@ def _prefix_rows(docs: DataFrame, size: int, percent: int, crowded) -> DataFrame
     return rows.mapInArrow(describe, T.StructType(fields))
 
 
-def _may_link(percent: int) -> Column:
-    """Bounds that every linked pair of rows ``a`` and ``b`` keeps: on sizes, on
-    what can follow the first shared shingle, and on how many shingles differ
-    (each flips one bit of the parity sketch)."""
+def _may_overlap(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` can link, given their sizes and how many
+    rarer shingles come before one they share."""
     na, nb = F.col("a.n"), F.col("b.n")
     shared = F.least(na - F.col("a.pos"), nb - F.col("b.pos"))
+    return 100 * shared >= percent * (na + nb - shared)
+
+
+def _may_agree(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` can link, given their parity sketches: every
+    shingle that only one of them has flips one bit."""
     flipped = sum(
         (F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)),
         F.lit(0),
     )
-    return (100 * shared >= percent * (na + nb - shared)) & (
-        (100 + percent) * flipped <= (100 - percent) * (na + nb)
-    )
+    return (100 + percent) * flipped <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
 
 
 def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int, crowded) -> DataFrame:
@@ -239,50 +242,52 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .dropDuplicates(["set_id"])
         .checkpoint()
     )
-    heads = classes.groupBy("group_id").agg(F.min("set_id").alias("head"))
-    members = classes.join(heads, "group_id")
-    entry = ["set_id", "n", "sketch", F.posexplode("prefix").alias("pos", "token")]
+    heads = classes.groupBy("group_id").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("members"))
+    members = classes.drop("prefix").join(heads, "group_id").checkpoint()
 
-    # Every group meets the group of each shingle that has the fewest rarer ones.
-    tokens = members.filter("set_id = head").select(*entry)
-    centres = (
-        tokens.groupBy("token")
-        .agg(
-            F.count(F.lit(1)).alias("groups"),
-            F.min(F.struct("pos", "set_id", "n", "sketch")).alias("centre"),
-        )
-        .filter("groups > 1")
-        .select("token", "centre.*")
+    # Shingles that the prefixes of several groups share, by group.
+    tokens = classes.join(heads, F.col("set_id") == F.col("head"), "left_semi").select(
+        "group_id", F.posexplode("prefix").alias("pos", "token")
     )
-    may_link = _may_link(percent)
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("token")
+    tokens = tokens.join(shared, "token").checkpoint()
+
+    # Every group meets the group of each shingle that has the fewest rarer ones.
+    firsts = members.filter("set_id = head").select("group_id", "set_id", "n", "sketch")
+    met = tokens.join(firsts, "group_id")
+    centres = tokens.groupBy("token").agg(F.min(F.struct("pos", "group_id")).alias("c")).select("token", "c.*")
+    centres = centres.join(firsts, "group_id")
     met = (
-        tokens.alias("a")
+        met.alias("a")
         .join(centres.alias("b"), "token")
-        .filter((F.col("a.set_id") != F.col("b.set_id")) & may_link)
+        .filter((F.col("a.set_id") != F.col("b.set_id")) & _may_overlap(percent) & _may_agree(percent))
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
     own = members.filter("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
     links = _linked(docs, classes, met.union(own), shingle_words, percent, crowded).checkpoint()
     joined = connected_components(links)
 
-    # What is still apart and shares a shingle is compared member by member.
+    # What is still apart and shares a shingle, or a whole prefix, is compared
+    # member by member.
     def labelled(df: DataFrame, components: DataFrame) -> DataFrame:
         return df.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")
         )
 
-    entries = labelled(classes, joined).select("component", *entry)
+    whole = heads.filter("members > 1").select(F.col("group_id").alias("token"), "group_id", F.lit(0).alias("pos"))
+    narrow = labelled(members.select("group_id", "set_id"), joined)
+    entries = tokens.select("token", "group_id", "pos").union(whole).join(narrow, "group_id")
     apart = (
         entries.groupBy("token")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .filter("low < high")
         .select("token")
     )
-    entries = entries.join(apart, "token").checkpoint()
+    entries = entries.join(apart, "token").join(members.select("set_id", "n", "sketch"), "set_id")
     rest = (
         entries.alias("a")
         .join(entries.alias("b"), "token")
-        .filter((F.col("a.component") < F.col("b.component")) & may_link)
+        .filter((F.col("a.component") < F.col("b.component")) & _may_overlap(percent) & _may_agree(percent))
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
     more = _linked(docs, classes, rest, shingle_words, percent, crowded)

@@ -5,9 +5,16 @@ Every job runs one operator of this package over its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from savings_engine.llm.contamination import find_benchmark_passages
 from savings_engine.llm.jaccard import similar_documents
+from savings_engine.llm.mixing import mix_sources
+from savings_engine.llm.token_files import read_id_checksums, read_token_index, write_token_files
+from savings_engine.session import fresh_folder
 from savings_engine.sources.tables import read_parquet, table_path
 
 
@@ -18,3 +25,36 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return similar_documents(_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in ten-word passages of the benchmark."""
+    found = find_benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of all sources takes."""
+    return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents and describe them from the files."""
+    return write_and_index_tokens(spark, _table(spark, tables_dir, "documents"))
+
+
+def write_and_index_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Token files of ``docs`` in a new folder under the checkpoint folder, read
+    back as one row per document with its place, size and checksum."""
+    path = fresh_folder(spark, "token-files")
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    index = read_token_index(spark, path).join(read_id_checksums(spark, path), ["file", "row"])
+    return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "row")
