@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from savings_engine.llm.contamination import find_benchmark_passages
 from savings_engine.llm.jaccard import similar_documents
+from savings_engine.llm.language import LanguageModel, fit_language_model, identify_languages, sample_texts
 from savings_engine.llm.mixing import mix_sources
+from savings_engine.llm.rules import fit_quality_rules, rules_column, text_statistics
 from savings_engine.llm.token_files import read_id_checksums, read_token_index, write_token_files
-from savings_engine.session import fresh_folder
+from savings_engine.session import checkpoint_root, fresh_folder
 from savings_engine.sources.tables import read_parquet, table_path
 
 
@@ -27,6 +29,24 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return similar_documents(_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
 
 
+def _held_out(docs: DataFrame) -> Column:
+    """A fifth of the documents, by a checksum of their ids, is kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def train_language_model(docs: DataFrame) -> LanguageModel | None:
+    """A model of the languages in ``lang``; none if no training text has one."""
+    texts, labels = sample_texts(docs.filter(~_held_out(docs)))
+    return fit_language_model(texts, labels) if texts else None
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify_languages(docs, train_language_model(docs))
+    return found.select("doc_id", _held_out(found).alias("held_out"), "lang_pred", "score", "runs")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document lies in ten-word passages of the benchmark."""
     found = find_benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
@@ -58,3 +78,27 @@ def write_and_index_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     index = read_token_index(spark, path).join(read_id_checksums(spark, path), ["file", "row"])
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "row")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it.
+
+    Documents of under ten words, or with over a fifth of their words in
+    repeated runs, always fail; the rest is decided by rules learned from the
+    labelled documents.  ``rule`` is the number of the one that a document met.
+    """
+    checkpoint_root(spark)
+    statistics = text_statistics(_table(spark, tables_dir, "documents")).checkpoint()
+    rules = fit_quality_rules(statistics, _table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return statistics.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & rules_column(rules).isNull()).alias("kept"),
+        rules_column(rules).alias("rule"),
+    )
