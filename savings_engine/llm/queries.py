@@ -10,16 +10,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from savings_engine.llm.captures import capture_histories, read_runs, write_archives
 from savings_engine.llm.contamination import find_benchmark_passages
 from savings_engine.llm.jaccard import similar_documents
 from savings_engine.llm.language import LanguageModel, fit_language_model, identify_languages, sample_texts
 from savings_engine.llm.mixing import mix_sources
+from savings_engine.llm.page_text import extract_page_text
+from savings_engine.llm.repeats import shared_passages
 from savings_engine.llm.rules import fit_quality_rules, rules_column, text_statistics
 from savings_engine.llm.token_files import read_id_checksums, read_token_index, write_token_files
 from savings_engine.session import checkpoint_root, fresh_folder
 from savings_engine.sources.tables import read_parquet, table_path
 
 
+# Pages carry no capture time; all get the time of the crawl.
+CRAWL_TIME = "2026-03-15 12:00:00"
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name))
 
@@ -102,3 +109,21 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~failed & rules_column(rules).isNull()).alias("kept"),
         rules_column(rules).alias("rule"),
     )
+
+
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and order their captures."""
+    path = fresh_folder(spark, "archives")
+    write_archives(_table(spark, tables_dir, "pages"), path, F.lit(CRAWL_TIME).cast("timestamp"))
+    return capture_histories(read_runs(spark, path).checkpoint())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with another one."""
+    return shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page and its length in characters."""
+    found = extract_page_text(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
