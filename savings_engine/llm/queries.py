@@ -16,6 +16,7 @@ from savings_engine.llm.jaccard import similar_documents
 from savings_engine.llm.language import LanguageModel, fit_language_model, identify_languages, sample_texts
 from savings_engine.llm.mixing import mix_sources
 from savings_engine.llm.page_text import extract_page_text
+from savings_engine.llm.personal_data import find_personal_data
 from savings_engine.llm.repeats import shared_passages
 from savings_engine.llm.rules import fit_quality_rules, rules_column, text_statistics
 from savings_engine.llm.token_files import read_id_checksums, read_token_index, write_token_files
@@ -127,3 +128,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every page and its length in characters."""
     found = extract_page_text(_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    return find_personal_data(_table(spark, tables_dir, "documents"))
