@@ -14,6 +14,7 @@ pairs are formed only between classes that are still in different components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +144,7 @@ def _prefix_rows(docs: DataFrame, size: int, percent: int, crowded) -> DataFrame
                 prefix = keys[: n - -(-percent * n // 100) + 1]
                 odd = np.bincount((mix(keys) >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 groups.append(_content_hash(np.append(prefix, np.uint64(n))))
-                prefixes.append(prefix.view(np.int64))
+                prefixes.append((prefix ^ np.uint64(1 << 63)).view(np.int64))  # signed order is the global order
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             long = pa.int64()
             yield pa.RecordBatch.from_arrays(
@@ -171,19 +172,46 @@ def _may_overlap(percent: int) -> Column:
     return 100 * shared >= percent * (na + nb - shared)
 
 
-def _may_agree(percent: int) -> Column:
-    """Whether rows ``a`` and ``b`` can link, given their parity sketches: every
-    shingle that only one of them has flips one bit."""
+def _may_agree(percent: int, words: int) -> Column:
+    """Whether rows ``a`` and ``b`` can link, given parity sketches of so many
+    words: every shingle that only one of them has flips one bit."""
     flipped = sum(
-        (F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)),
-        F.lit(0),
+        (F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(words)), F.lit(0)
     )
     return (100 + percent) * flipped <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
 
 
+def _folded(sketch: str) -> Column:
+    """A parity sketch of two words: the even and the odd words of a larger one."""
+    return F.array(
+        *(
+            reduce(lambda x, y: x.bitwiseXOR(y), (F.col(sketch)[i] for i in range(start, SKETCH_WORDS, 2)))
+            for start in (0, 1)
+        )
+    )
+
+
+def _prefixes_agree(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` can link, given their prefixes: up to the end
+    of the one that ends first, all shingles of both sets are known."""
+    end = F.least(F.element_at("a.prefix", -1), F.element_at("b.prefix", -1))
+    a, b = (F.filter(f"{side}.prefix", lambda token: token <= end) for side in "ab")
+    differing = F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
+
+
 def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int, crowded) -> DataFrame:
     """The pairs of set ids (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    pairs = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+    known = classes.select("set_id", "n", "prefix", "sketch")
+    pairs = (
+        pairs.join(known.alias("a"), F.col("x") == F.col("a.set_id"))
+        .join(known.alias("b"), F.col("y") == F.col("b.set_id"))
+        .filter(_may_agree(percent, SKETCH_WORDS))
+        .filter(_prefixes_agree(percent))
+        .select(F.col("x").alias("a"), F.col("y").alias("b"))
+        .checkpoint()
+    )
     wanted = pairs.select("a").union(pairs.select("b")).distinct()
     keys = classes.join(wanted, F.col("set_id") == F.col("a"), "left_semi").select("row_key")
     rows = build_sieve(keys)
@@ -201,8 +229,7 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, pe
                 [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"]
             )
 
-    sets = docs.select(F.xxhash64("doc_id"), "text").mapInArrow(read, "set_id long, shingles array<long>")
-    sets = sets.join(wanted, F.col("set_id") == F.col("a"), "left_semi").checkpoint()
+    sets = docs.select(F.xxhash64("doc_id"), "text").mapInArrow(read, "set_id long, shingles array<long>").checkpoint()
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - shared
     return (
@@ -243,7 +270,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .checkpoint()
     )
     heads = classes.groupBy("group_id").agg(F.min("set_id").alias("head"), F.count(F.lit(1)).alias("members"))
-    members = classes.drop("prefix").join(heads, "group_id").checkpoint()
+    members = classes.select("group_id", "set_id", "n", _folded("sketch").alias("sketch"))
+    members = members.join(heads, "group_id").checkpoint()
 
     # Shingles that the prefixes of several groups share, by group.
     tokens = classes.join(heads, F.col("set_id") == F.col("head"), "left_semi").select(
@@ -260,7 +288,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     met = (
         met.alias("a")
         .join(centres.alias("b"), "token")
-        .filter((F.col("a.set_id") != F.col("b.set_id")) & _may_overlap(percent) & _may_agree(percent))
+        .filter((F.col("a.set_id") != F.col("b.set_id")) & _may_overlap(percent) & _may_agree(percent, 2))
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
     own = members.filter("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b"))
@@ -287,7 +315,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     rest = (
         entries.alias("a")
         .join(entries.alias("b"), "token")
-        .filter((F.col("a.component") < F.col("b.component")) & _may_overlap(percent) & _may_agree(percent))
+        .filter((F.col("a.component") < F.col("b.component")) & _may_overlap(percent) & _may_agree(percent, 2))
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
     more = _linked(docs, classes, rest, shingle_words, percent, crowded)
