@@ -8,9 +8,12 @@ without reading the rest.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from tokenizers import Tokenizer
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
 # Bytes of known pieces and their ids that one Python worker keeps.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 120 << 20
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # White space and the word after it.  Byte-level tokenizers never join a
@@ -34,24 +37,28 @@ class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces."""
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        pieces = _PIECE.findall(text)
-        new = list(set(pieces) - self.known.keys())
-        if new:
-            if self.held > CACHE_BYTES:
-                self.known, self.held, new = {}, 0, list(set(pieces))
-            for piece, found in zip(
-                new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True
-            ):
-                self.known[piece] = ids = np.array(found.ids, "<u4").tobytes()
-                self.held += len(piece) + len(ids) + 150
-        return b"".join(map(self.known.__getitem__, pieces))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        split = [_PIECE.findall(text) for text in texts]
+        if self.held > CACHE_BYTES:
+            self.known, self.held = {}, 0
+        new = [p for p in {piece for pieces in split for piece in pieces} if p not in self.known]
+        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+            self.known[piece] = ids = array("I", found.ids).tobytes()
+            self.held += len(piece) + len(ids) + 190
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+
+
+@cache
+def _encoder(definition: str) -> PieceEncoder:
+    """One encoder per Python worker, kept from task to task."""
+    return PieceEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -76,11 +83,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             texts = batch.column(1)
             for row in range(0, len(texts), 500):
-                found = [encoder.encode(t or "") + end for t in texts[row : row + 500].to_pylist()]
+                found = [x + end for x in encoder.encode([t or "" for t in texts[row : row + 500].to_pylist()])]
                 counts = np.array([len(x) // 4 for x in found], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(found), "<i4"))
