@@ -9,7 +9,7 @@ extended word by word to the left and right.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from savings_engine.llm.sieve import build_sieve, passes
+from savings_engine.llm.totals import count_words
 from savings_engine.llm.words import Words, find_words, text_chunks
 from savings_engine.session import checkpoint_root
 
@@ -55,7 +56,7 @@ def minimisers(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray]:
     return dense[chosen], chosen
 
 
-def _repeated_suffixes(docs: DataFrame, passage: int) -> DataFrame:
+def _repeated_suffixes(docs: DataFrame, passage: int, chosen: Callable) -> DataFrame:
     """Hashes of the suffixes that occur more than once in all documents."""
 
     def neighbours(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -68,8 +69,8 @@ def _repeated_suffixes(docs: DataFrame, passage: int) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
+        for batch in map(chosen, batches):
+            for _, _, data, offsets in text_chunks(batch.column(1)):
                 hashes, _ = minimisers(find_words(data, offsets), passage)
                 held.append(hashes)
                 total += len(hashes)
@@ -79,7 +80,7 @@ def _repeated_suffixes(docs: DataFrame, passage: int) -> DataFrame:
         if held:
             yield neighbours(held)
 
-    found = docs.select("text").mapInArrow(sort, "hash long, times long").groupBy("hash")
+    found = docs.mapInArrow(sort, "hash long, times long").groupBy("hash")
     return found.agg(F.sum("times").alias("times")).filter("times > 1").select("hash")
 
 
@@ -97,13 +98,27 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    sieve = build_sieve(_repeated_suffixes(docs, passage))
+    content = [F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2")]
+    known = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), count_words(F.col("text")).alias("n"), *content)
+    known = known.filter(F.col("n") >= passage).checkpoint()
+    texts = known.groupBy("h1", "h2").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(F.struct("doc_id", "key"))["key"].alias("key")
+    )
+    # Of equal texts, which are shared as a whole, one is compared with the rest.
+    copies = known.join(texts.filter("low < high").drop("key"), ["h1", "h2"])
+    first = build_sieve(texts.select("key"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+
+    def chosen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(passes(first.value, batch.column(2).to_numpy(zero_copy_only=False))))
+
+    sieve = build_sieve(_repeated_suffixes(docs, passage, chosen))
     schema = T.StructType(
         [docs.schema["doc_id"], T.StructField("first_word", T.IntegerType()), T.StructField("hash", T.LongType())]
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(chosen, batches):
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 words = find_words(data, offsets)
                 hashes, starts = minimisers(words, passage)
@@ -127,7 +142,7 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
                     schema.names,
                 )
 
-    runs = docs.mapInArrow(extend, schema).checkpoint()
+    runs = docs.mapInArrow(extend, schema)
     shared = (
         runs.groupBy("hash")
         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -137,7 +152,7 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     found = runs.join(shared, "hash").select("doc_id", "first_word", other.alias("other"))
     order = Window.partitionBy("doc_id").orderBy("first_word")
     gap = F.col("first_word") > F.lag("first_word").over(order) + passage
-    return (
+    partial = (
         found.withColumn("new", F.coalesce(gap.cast("int"), F.lit(0)))
         .withColumn("run", F.sum("new").over(order))
         .groupBy("doc_id", "run")
@@ -146,11 +161,14 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
             (F.max("first_word") + passage).alias("end_word"),
             F.min("other").alias("other_doc_id"),
         )
-        .select(
-            "doc_id",
-            "first_word",
-            "end_word",
-            (F.col("end_word") - F.col("first_word")).alias("n_words"),
-            "other_doc_id",
-        )
+        .join(copies.select("doc_id"), "doc_id", "left_anti")
+        .drop("run")
+    )
+    whole = copies.select("doc_id", F.lit(0), F.col("n").cast("int"), other).distinct()
+    return partial.union(whole).select(
+        "doc_id",
+        "first_word",
+        "end_word",
+        (F.col("end_word") - F.col("first_word")).alias("n_words"),
+        "other_doc_id",
     )
