@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from savings_engine.jobs import JOBS
+from savings_engine.jobs import JOBS, WRITERS
 from savings_engine.session import build_session
 
 
@@ -29,12 +29,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--day", help="run day, 'YYYY-MM-DD'")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name, job in sorted(JOBS.items()):
+        for name, job in sorted((JOBS | WRITERS).items()):
             print(f"{name:36s} {(inspect.getdoc(job) or '').splitlines()[0]}")
         return
     if not (args.tables and args.output):
         parser.error("--tables and --output are required")
-    job = JOBS[args.job]
+    job = (JOBS | WRITERS)[args.job]
     params = inspect.signature(job).parameters
     kwargs = {}
     if args.as_of and "as_of" in params:
@@ -43,9 +43,11 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["day"] = date.fromisoformat(args.day)
     existing = SparkSession.getActiveSession()
     spark = existing or build_session(args.master, f"savings-engine {args.job}")
-    result = job(spark, args.tables, **kwargs)
-    writer = result.write.mode("errorifexists")
-    writer.json(args.output) if args.format == "json" else writer.parquet(args.output)
+    if args.job in WRITERS:
+        print(job(spark, args.tables, args.output, **kwargs))
+    else:
+        writer = job(spark, args.tables, **kwargs).write.mode("errorifexists")
+        writer.json(args.output) if args.format == "json" else writer.parquet(args.output)
     if existing is None:
         spark.stop()
 

@@ -48,3 +48,14 @@ JOBS = {
     for name, fn in vars(module).items()
     if _is_job(fn) and fn.__module__ == module.__name__
 }
+
+# Jobs that write their own output: ``(spark, tables_dir, output, ...)``.
+WRITERS = {
+    name: fn
+    for module in _MODULES
+    for name, fn in vars(module).items()
+    if inspect.isfunction(fn)
+    and fn.__module__ == module.__name__
+    and name.startswith(("publish_", "write_", "export_", "merge_"))
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from savings_engine.session import checkpoint_root
@@ -88,20 +88,6 @@ def connected_items(edges: DataFrame) -> DataFrame:
     )
 
 
-def pairs_of(sorted_ids: Column) -> Column:
-    """All (a, b) with a before b in a sorted array, as structs."""
-    n = F.size(sorted_ids)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 2),
-            lambda i: F.transform(
-                F.sequence(i + 1, n - 1),
-                lambda j: F.struct(sorted_ids[i].alias("a"), sorted_ids[j].alias("b")),
-            ),
-        )
-    )
-
-
 def audience_overlap(audience: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of offers sharing at least ``min_shared`` distinct members.
 
@@ -121,8 +107,9 @@ def audience_overlap(audience: DataFrame, min_shared: int) -> DataFrame:
     )
     sets = held.groupBy("offers").agg(F.count(F.lit(1)).alias("members"))
     shared = (
-        sets.select(F.explode(pairs_of(F.col("offers"))).alias("p"), "members")
-        .groupBy(F.col("p.a").alias("offer_a"), F.col("p.b").alias("offer_b"))
+        sets.select("offers", "members", F.posexplode("offers").alias("place", "offer_a"))
+        .select("members", "offer_a", F.explode(F.slice("offers", F.col("place") + 2, F.size("offers"))).alias("offer_b"))
+        .groupBy("offer_a", "offer_b")
         .agg(F.sum("members").alias("shared"))
         .filter(F.col("shared") >= min_shared)
     )

@@ -54,10 +54,14 @@ def approx_member_reach(spark: SparkSession, tables_dir: str, as_of: datetime =
 
 
 def approx_discount_quantiles(spark: SparkSession, tables_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
-    """Approximate median and 90th percentile of markdown depth per club."""
+    """Approximate median and 90th percentile of markdown depth per club.
+
+    Pairs with a base price of zero have no depth and are left out; a club
+    with only such pairs gets NULLs.
+    """
     records = clearance_from_tables(Tables(spark, tables_dir), day, None)
     # Dividing two decimal(38,9) values keeps only 6 decimal places; divide as doubles.
-    depth = F.col("discountValue").cast("double") / F.col("basePrice").cast("double")
+    depth = F.try_divide(F.col("discountValue").cast("double"), F.col("basePrice").cast("double"))
     return (
         records.select(F.col("clubs")[0].alias("club"), depth.alias("depth"))
         .groupBy("club")

@@ -22,6 +22,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"folder"``, ``"file"`` or None if nothing is there, in any store Spark reads."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return None
+    return "folder" if files.getFileStatus(location).isDirectory() else "file"
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet dataset as it is (no declared schema)."""
     return spark.read.parquet(path)

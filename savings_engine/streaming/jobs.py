@@ -25,7 +25,7 @@ from savings_engine.operators import offers as ops
 from savings_engine.plans.clearance import clearance_records
 from savings_engine.schemas import RAW_SCHEMAS
 from savings_engine.session import fresh_folder
-from savings_engine.sources.tables import Tables, table_path
+from savings_engine.sources.tables import Tables, path_kind, table_path
 from savings_engine.streaming.runner import (
     read_latest,
     read_table_stream,
@@ -34,8 +34,14 @@ from savings_engine.streaming.runner import (
 )
 
 
-def _file_name(name: str) -> str:
-    return table_path("", name).rsplit("/", 1)[1]
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that stream a table: all part files of a table
+    stored as a folder, or the one file of a table stored as a file."""
+    path = table_path(tables_dir, name)
+    if path_kind(spark, path) == "folder":
+        return path, "*.parquet"
+    folder, file = path.rsplit("/", 1)
+    return folder, file
 
 
 # --- Clearance records -------------------------------------------------------
@@ -44,7 +50,7 @@ def _file_name(name: str) -> str:
 def clearance_record_stream(
     spark: SparkSession,
     source_dir: str,
-    catalog_dir: str,
+    lookup: DataFrame,
     day: date,
     file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
@@ -53,17 +59,29 @@ def clearance_record_stream(
 
     Base prices and markdowns are two streams of the same files, joined
     stream-to-stream on (item, club); each pair is emitted once, when its
-    later row arrives.  The catalogue lookup is a static side read once.
+    later row arrives.  ``lookup`` is the static item-to-product side.
     """
     schema = RAW_SCHEMAS["retail_actions"]
     bp = read_table_stream(spark, source_dir, schema, file_pattern, files_per_batch)
     md = read_table_stream(spark, source_dir, schema, file_pattern, files_per_batch)
     pairs = pricing.markdown_price_pairs(bp, day, None, markdown_actions=md)
-    t = Tables(spark, catalog_dir)
-    lookup = catalog.item_product_lookup(catalog.active_item_products(t.item_products, t.products))
     return clearance_records(pairs, lookup)
 
 
+def stored_lookup(spark: SparkSession, catalog_dir: str, checkpoint_dir: str) -> DataFrame:
+    """The catalogue lookup of one stream, taken when the stream first starts.
+
+    It is kept beside the stream's checkpoint, so every micro-batch and every
+    restart reads the same catalogue and none aggregates it again.
+    """
+    path = f"{checkpoint_dir.rstrip('/')}-catalogue"
+    if path_kind(spark, f"{path}/_SUCCESS") is None:
+        t = Tables(spark, catalog_dir)
+        lookup = catalog.item_product_lookup(catalog.active_item_products(t.item_products, t.products))
+        lookup.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def start_clearance_stream(
     spark: SparkSession,
     source_dir: str,
@@ -75,21 +93,23 @@ def start_clearance_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    records = clearance_record_stream(spark, source_dir, catalog_dir, day, file_pattern, files_per_batch)
+    lookup = stored_lookup(spark, catalog_dir, checkpoint_dir)
+    records = clearance_record_stream(spark, source_dir, lookup, day, file_pattern, files_per_batch)
     return start_append(records, sink_dir, checkpoint_dir, available_now)
 
 
 def clearance_stream(spark: SparkSession, tables_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Final clearance records of a price-action stream over the table."""
     folder = fresh_folder(spark, "clearance_stream")
+    source, pattern = _stream_source(spark, tables_dir, "retail_actions")
     query = start_clearance_stream(
         spark,
-        tables_dir.rstrip("/"),
+        source,
         tables_dir,
         f"{folder}/sink",
         f"{folder}/checkpoint",
         day,
-        file_pattern=_file_name("retail_actions"),
+        file_pattern=pattern,
     )
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/sink")
@@ -180,16 +200,15 @@ def _run_updates(spark: SparkSession, updates: DataFrame, purpose: str, keys, sc
 
 def audience_count_stream(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Final audience sizes of a member-row stream over the table."""
-    updates = audience_count_updates(
-        spark, tables_dir.rstrip("/"), tables_dir, as_of, _file_name("member_offers")
-    )
+    source, pattern = _stream_source(spark, tables_dir, "member_offers")
+    updates = audience_count_updates(spark, source, tables_dir, as_of, pattern)
     result = _run_updates(spark, updates, "audience_count_stream", ["offer_id"], AUDIENCE_COUNTS)
     return result.orderBy("number_of_members", "offer_id")
 
 
 def offer_start_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final hourly start counts of an offer stream over the table."""
-    updates = offer_start_updates(spark, tables_dir.rstrip("/"), _file_name("offers"))
+    updates = offer_start_updates(spark, *_stream_source(spark, tables_dir, "offers"))
     return _run_updates(
         spark, updates, "offer_start_windows_stream", ["window_start", "offer_source"], START_WINDOWS
     )
@@ -197,7 +216,7 @@ def offer_start_windows_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 def markdown_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final daily markdown counts and amounts of a price-action stream."""
-    updates = markdown_day_updates(spark, tables_dir.rstrip("/"), _file_name("retail_actions"))
+    updates = markdown_day_updates(spark, *_stream_source(spark, tables_dir, "retail_actions"))
     return _run_updates(
         spark, updates, "markdown_window_stream", ["effectivedate", "clubnbr"], MARKDOWN_DAYS
     )

@@ -1,7 +1,7 @@
 """Approximate jobs against exact counts, and the graph operators on made-up graphs."""
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 from oracle import duck_rows
 
 from savings_engine.operators import graph

@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_dir
+from support import data_dir
 
 from savings_engine import __main__ as cli
 from savings_engine.jobs import JOBS

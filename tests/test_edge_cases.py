@@ -7,7 +7,7 @@ import os
 from datetime import date, datetime
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 
 from savings_engine.plans import clearance, offer_feeds
 from savings_engine.schemas import RAW_SCHEMAS

@@ -2,7 +2,7 @@
 filters and pruning at the scans; and the column conversions."""
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 from pyspark.sql import functions as F
 
 from savings_engine.functions.conversions import decimals_to_double, reformat_timestamp_text

@@ -3,7 +3,7 @@
 import json
 import os
 
-from conftest import data_dir
+from support import data_dir
 from oracle import assert_same_rows
 
 from savings_engine.plans import offer_feeds, stage_dumps

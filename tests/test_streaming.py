@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from support import data_dir
 from pyspark.sql import functions as F
 
 from savings_engine.plans import clearance, offer_feeds

@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 from pyspark.sql import functions as F
 
 from savings_engine.plans import clearance, offer_feeds, publish, quality
