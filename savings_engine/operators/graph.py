@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from savings_engine.session import checkpoint_root
@@ -10,8 +10,8 @@ from savings_engine.session import checkpoint_root
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smallest neighbour to its larger neighbours."""
-    both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    both = both.toDF("node", "other")
+    ends = F.array(F.struct(F.col("high"), F.col("low")), F.struct(F.col("low").alias("high"), F.col("high").alias("low")))
+    both = edges.select(F.inline(ends)).toDF("node", "other")
     least = both.groupBy("node").agg(F.min("other").alias("m")).withColumn("m", F.least("m", "node"))
     return (
         both.filter(F.col("other") > F.col("node"))
@@ -24,12 +24,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smallest neighbour to its smaller neighbours and itself."""
     least = edges.groupBy("high").agg(F.min("low").alias("m"))
-    moved = (
-        edges.join(least, "high")
-        .filter(F.col("low") > F.col("m"))
-        .select(F.col("low").alias("high"), F.col("m").alias("low"))
-    )
-    return moved.union(least.select("high", F.col("m").alias("low"))).distinct()
+    receiver = F.when(F.col("low") > F.col("m"), F.col("low")).otherwise(F.col("high"))
+    return edges.join(least, "high").select(receiver.alias("high"), F.col("m").alias("low")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,21 +42,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
-    current = (
-        edges.filter(a != b)
-        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-        .distinct()
-        .checkpoint()
-    )
 
-    def mark(df: DataFrame) -> tuple:
+    def keep(df: DataFrame) -> tuple[DataFrame, tuple]:
+        """Checkpoint the edges; their number and sum of hashes come with the same job."""
+        seen = Observation()
         hashes = F.xxhash64("high", "low").cast("decimal(38,0)")
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(hashes)).first())
+        kept = df.observe(seen, F.count(F.lit(1)).alias("edges"), F.sum(hashes).alias("hashes")).checkpoint()
+        return kept, (seen.get["edges"], seen.get["hashes"])
 
-    before = mark(current)
+    ends = edges.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    current, before = keep(ends.distinct())
     while before[0]:
-        current = _small_star(_large_star(current)).checkpoint()
-        after = mark(current)
+        current, after = keep(_small_star(_large_star(current)))
         if after == before:
             break
         before = after
