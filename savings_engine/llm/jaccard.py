@@ -319,9 +319,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     )
     more = _linked(docs, classes, rest, shingle_words, percent, crowded)
-    components = connected_components(links.union(more))
 
-    found = labelled(rows.select("doc_id", "n_shingles", "set_id"), components)
+    # The new links join whole components, so only those are connected anew.
+    for end in "ab":
+        more = labelled(more.withColumnRenamed(end, "set_id"), joined).drop("set_id").withColumnRenamed("component", end)
+    merged = connected_components(more.select("a", "b")).toDF("component", "merged")
+    found = labelled(rows.select("doc_id", "n_shingles", "set_id"), joined).join(merged, "component", "left")
+    found = found.withColumn("component", F.coalesce("merged", "component"))
     smallest = found.filter("set_id is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "component", "left").select(
         "doc_id",
