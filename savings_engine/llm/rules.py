@@ -216,18 +216,16 @@ def fit_quality_rules(statistics: DataFrame, labels: DataFrame, rows: int = SAMP
     """Learn rules for low quality from labelled documents.
 
     ``labels`` needs ``doc_id`` and ``quality`` (0 is low); NULLs and
-    documents without a label are left out.  At most ``rows`` labelled
-    documents are used.
+    documents without a label are left out.  Of more than ``rows`` labelled
+    documents about so many are used, chosen by a hash of their id.
     """
     labels = labels.select("doc_id", "quality").filter("doc_id is not null and quality is not null")
     features = [F.expr(e).alias(name) for name, e in FEATURES.items()]
-    found = (
-        statistics.join(labels, "doc_id")
-        .select((F.col("quality") == 0).alias("bad"), *features)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(rows)
-        .toPandas()
-    )
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
+    known = statistics.join(labels, "doc_id").select(place.alias("place"), (F.col("quality") == 0).alias("bad"), *features)
+    share = min(1.0, rows / max(known.count(), 1))
+    found = known.filter(F.col("place") < int(share * 2**32)).toPandas()
+    found = found.sort_values(list(found.columns), ignore_index=True)
     if found.empty:
         return []
     return learn_rules({k: found[k].to_numpy(float) for k in FEATURES}, found["bad"].to_numpy(bool))
