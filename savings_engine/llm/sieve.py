@@ -27,7 +27,8 @@ def build_sieve(hashes: DataFrame, bits: int = SIEVE_BITS) -> Broadcast:
     )
     sieve = np.zeros(1 << (bits - 3), np.uint8)
     width = 1 << (_PAGE_BITS - 3)
-    for page, bitmap in pages.filter("page is not null").toLocalIterator():
+    # All bitmaps together are as large as the sieve, whatever the number of hashes.
+    for page, bitmap in pages.filter("page is not null").collect():
         sieve[page * width : (page + 1) * width] = np.frombuffer(bitmap, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(sieve)
 
