@@ -25,12 +25,20 @@ from tokenizers import Tokenizer
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
 # Bytes of known pieces and their ids that one Python worker keeps.
-CACHE_BYTES = 120 << 20
+CACHE_BYTES = 160 << 20
+PIECE_BYTES = 190  # what Python adds to every one
 
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# White space and the word after it.  Byte-level tokenizers never join a
-# character to the white space that follows it, so pieces encode on their own.
-_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_LATIN = "0-9A-Za-zÀ-ÖØ-öø-ÿ"
+_SIGNS = r"!-&(-/:-@\[-`{-~"  # ASCII punctuation but for the apostrophe
+# White space and the word after it, up to the first sign after a plain word.
+# Byte-level tokenizers never join a character to the white space that follows
+# it, nor a letter or digit to a sign, so pieces encode on their own.
+_PIECE = re.compile(f"[{_WHITE}]*+(?:[{_LATIN}]++(?![^{_SIGNS}{_WHITE}])|[^{_WHITE}]++)|[{_WHITE}]++")
+# Stands between pieces that are encoded as one text; no token joins it to them.
+_MARK = "\0"
+_JOINS = re.compile(f"[{_WHITE}{_LATIN}][^{_MARK}]*[{_LATIN}]")
+JOINED_PIECES = 10_000
 
 
 class PieceEncoder:
@@ -40,18 +48,37 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.held = 0
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, most of them joined, which spares a call for each."""
+        joined, others = [], []
+        for piece in pieces:
+            (joined if _JOINS.fullmatch(piece) else others).append(piece)
+        for at in range(0, len(joined), JOINED_PIECES):
+            some = joined[at : at + JOINED_PIECES]
+            text = _MARK.join(some)
+            (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
+            raw, start = ids.tobytes(), 0
+            for piece, end in zip(some, ends, strict=True):
+                self.known[piece] = raw[4 * start : 4 * end]
+                start = end + 1
+            self.held += len(text) + len(raw)
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[piece] = ids = array("I", found.ids).tobytes()
+            self.held += len(piece) + len(ids)
+        self.held += PIECE_BYTES * len(pieces)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         split = [_PIECE.findall(text) for text in texts]
         if self.held > CACHE_BYTES:
             self.known, self.held = {}, 0
-        new = [p for p in {piece for pieces in split for piece in pieces} if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[piece] = ids = array("I", found.ids).tobytes()
-            self.held += len(piece) + len(ids) + 190
+        self._learn([p for p in set().union(*split) if p not in self.known])
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 

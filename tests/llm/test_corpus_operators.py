@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from savings_engine.llm import captures, jaccard, language, mixing, page_text, personal_data, repeats, rules, token_files
 from savings_engine.llm.contamination import find_benchmark_passages
+from savings_engine.llm.token_files import PieceEncoder
 from savings_engine.session import fresh_folder
 from tokenizers import Tokenizer
 
@@ -185,3 +187,15 @@ def test_text_statistics_and_rules(spark, odd_documents):
     caught = np.any([rules._covers(rule, values) for rule in learned], axis=0)
     assert (caught == bad).mean() > 0.98
     assert rules.learn_rules(values, np.zeros(3000, bool)) == []
+
+
+def test_pieces_encode_like_whole_texts():
+    """Made-up texts of awkward neighbours: signs, marks, white space, special tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = PieceEncoder(f.read())
+    draw = random.Random(5)
+    parts = [*" \n\t\xa0'.,;!-_09abstTé×\0\x85\x1c中́²😀", "'s", "'ll", "word", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
