@@ -377,21 +377,25 @@ def multi_mapped_item_report(
     )
 
 
-def product_index(t: Tables, as_of: datetime, day: date) -> DataFrame:
-    """Per discounted product: live offers carrying it and clearance clubs."""
+def _offered_products(t: Tables, as_of: datetime) -> DataFrame:
+    """``offer_id`` and ``prod_id`` of the live offers' items; rows may repeat."""
     offers = _live_valid(t, as_of, KNOWN_SOURCES).select("offer_id")
     items = ops.resolved_items(ops.item_rows(t.offer_items, offers), _lookup(t))
+    return items.select("offer_id", F.col("item.productId").alias("prod_id")).filter(F.col("prod_id") != "")
+
+
+def _cleared_products(t: Tables, day: date) -> DataFrame:
+    """Clearance rows whose item has a product."""
+    return _clearance_rows(t, day).filter(F.col("prod_id") != "")
+
+
+def product_index(t: Tables, as_of: datetime, day: date) -> DataFrame:
+    """Per discounted product: live offers carrying it and clearance clubs."""
     offer_side = (
-        items.select("offer_id", F.col("item.productId").alias("prod_id"))
-        .filter(F.col("prod_id") != "")
-        .groupBy("prod_id")
-        .agg(F.sort_array(F.collect_set("offer_id")).alias("offer_ids"))
+        _offered_products(t, as_of).groupBy("prod_id").agg(F.sort_array(F.collect_set("offer_id")).alias("offer_ids"))
     )
     clearance_side = (
-        _clearance_rows(t, day)
-        .filter(F.col("prod_id") != "")
-        .groupBy("prod_id")
-        .agg(F.sort_array(F.collect_set("club")).alias("clearance_clubs"))
+        _cleared_products(t, day).groupBy("prod_id").agg(F.sort_array(F.collect_set("club")).alias("clearance_clubs"))
     )
     return offer_side.join(clearance_side, "prod_id", "full").select(
         "prod_id",
@@ -419,11 +423,13 @@ def recommended_products_on_offer(
     """Per recommendation row and list position: the recommended products
     discounted today, by offer or clearance, with their 1-based rank."""
     t = Tables(spark, tables_dir)
-    index = product_index(t, as_of, day).select(
-        "prod_id",
-        (F.size("offer_ids") > 0).alias("on_offer"),
-        (F.size("clearance_clubs") > 0).alias("on_clearance"),
-    ).filter(F.col("on_offer") | F.col("on_clearance"))
+    offered = _offered_products(t, as_of).select("prod_id", F.lit(True).alias("offer"))
+    cleared = _cleared_products(t, day).filter("club is not null").select("prod_id", F.lit(False).alias("offer"))
+    index = (
+        offered.union(cleared)
+        .groupBy("prod_id")
+        .agg(F.bool_or("offer").alias("on_offer"), F.bool_or(~F.col("offer")).alias("on_clearance"))
+    )
     tokens = t.recommendations.select(
         "membership_nbr", F.posexplode(split_product_list(F.col("prod_id"))).alias("pos", "prod_id")
     )

@@ -7,9 +7,15 @@ never runs on a table whose columns changed type upstream.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs as pa_fs
+from pyarrow import parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from savings_engine.schemas import RAW_SCHEMAS, same_types
 
@@ -58,6 +64,38 @@ def read_path(spark: SparkSession, path: str, name: str, check: bool = True) ->
     return spark.read.schema(declared).parquet(path)
 
 
+def _file_schema(path: str) -> T.StructType:
+    """Columns of one Parquet file, from its footer."""
+    if path.startswith("file:"):
+        files, place = pa_fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    else:
+        files, place = pa_fs.FileSystem.from_uri(path)
+    return from_arrow_schema(pq.read_schema(place, filesystem=files), prefer_timestamp_ntz=True)
+
+
+def check_every_file(spark: SparkSession, path: str, name: str) -> None:
+    """Raise :class:`SchemaMismatch` if any part file at ``path`` has other
+    columns than raw table ``name``.
+
+    Tasks read the footers, each those of its own files, and only one of the
+    files that differ comes back.  The store must be one that Arrow can open.
+    """
+    declared = RAW_SCHEMAS[name]
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(p, _file_schema(p)) for p in batch.column(0).to_pylist()]
+            wrong = [(p, s.simpleString()) for p, s in found if not same_types(s, declared)]
+            yield pa.RecordBatch.from_pylist(
+                [{"path": p, "found": s} for p, s in wrong], pa.schema({"path": pa.string(), "found": pa.string()})
+            )
+
+    # Without its content column this source only lists files.
+    files = spark.read.format("binaryFile").load(path).select("path")
+    for file, found in files.mapInArrow(differing, "path string, found string").take(1):
+        raise SchemaMismatch(f"{file}: schema {found} differs from declared {declared.simpleString()}")
+
+
 @dataclass
 class Tables:
     """The raw tables of one directory, read lazily on first use.

@@ -3,12 +3,13 @@
 import json
 import os
 
+import pytest
 from support import data_dir
 from oracle import assert_same_rows
 
 from savings_engine.plans import offer_feeds, stage_dumps
 from savings_engine.sources import database
-from savings_engine.sources.tables import Tables
+from savings_engine.sources.tables import SchemaMismatch, Tables, check_every_file
 
 TABLES = data_dir("odd")
 
@@ -35,6 +36,18 @@ def test_stage_dump_listing(spark):
     assert listed["broad_records"] == offer_feeds.broad_offer_feed(spark, TABLES).count()
 
 
+def test_one_drifted_part_file_is_named(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "products.parquet")
+    rows = spark.createDataFrame([("p1", "ACTIVE")] * 40, "prod_id string, prod_status_cd string")
+    rows.repartition(6).write.parquet(path)
+    check_every_file(spark, path, "products")
+    before = set(os.listdir(path))
+    rows.select("prod_id").coalesce(1).write.mode("append").parquet(path)
+    (drifted,) = (f for f in set(os.listdir(path)) - before if f.startswith("part-"))
+    with pytest.raises(SchemaMismatch, match=drifted):
+        check_every_file(spark, path, "products")
+
+
 def test_warehouse_query_with_parameters(spark):
     t = Tables(spark, TABLES)
     database.register_tables(spark, {"offers": t.offers})
