@@ -28,6 +28,9 @@ RUN_WORDS = 8
 # it; inside an article it takes more.
 FRAME_SHARE, FRAME_PAGES = 0.5, 5
 ARTICLE_SHARE, ARTICLE_PAGES = 0.9, 10
+# A page is a copy, not a different page, if another one has this share of its
+# runs; without an article, menus are among them, so it takes more.
+FRAME_COPY, ARTICLE_COPY = 0.85, 0.5
 
 # Elements whose content is never text, those that frame the text, those that
 # start a new block, and those that end when the next of their kind begins.
@@ -121,13 +124,52 @@ def page_blocks(source: str) -> list[tuple[str, bool]]:
     return blocks
 
 
-def repeated_runs(streams: list[list[int]], size: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of the joined streams, how many streams share a run of
-    ``size`` words that covers it.
+def _sharing(runs: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """For every run, how many different pages have an equal one."""
+    order = np.lexsort((pages, runs))
+    ranks, owners = runs[order], pages[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (ranks[1:] != ranks[:-1]) | (owners[1:] != owners[:-1])
+    return np.bincount(ranks[new])[runs]
+
+
+def copied_pages(runs: np.ndarray, owner: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For every page, the page that it is a copy of, or itself.
+
+    ``owner`` is the page of each run, ascending.  A page is a copy if its
+    share in ``shares`` of its runs occurs in one page that is as long or
+    longer and no copy itself, so different pages are not linked by a third.
+    """
+    count = len(shares)
+    original = np.arange(count)
+    sizes = np.bincount(owner, minlength=count)
+    shared = _sharing(runs, owner) > 1
+    runs, owner = runs[shared], owner[shared]
+    first = np.searchsorted(owner, np.arange(count + 1))
+    undecided = (sizes > 0) & (np.diff(first) >= shares * sizes)
+    present = np.zeros(int(runs.max(initial=0)) + 1, bool)
+    for page in np.argsort(-sizes, kind="stable"):
+        if not undecided.any():
+            break
+        if original[page] != page:
+            continue
+        undecided[page] = False
+        own = runs[first[page] : first[page + 1]]
+        present[own] = True
+        copies = undecided & (np.bincount(owner, present[runs], count) >= shares * sizes)
+        present[own] = False
+        original[copies] = page
+        undecided &= ~copies
+    return original
+
+
+def repeated_runs(streams: list[list[int]], shares: np.ndarray, size: int = RUN_WORDS) -> tuple[np.ndarray, int]:
+    """For every word of the joined streams, how many different streams share a
+    run of ``size`` words that covers it, and how many different ones there are.
 
     Builds the suffix array of all streams by doubling: suffixes ranked by
     their first ``k`` words are ranked by ``2k`` from pairs of ranks.  Equal
-    neighbours then share a run.  Also returns each word's stream.
+    neighbours then share a run.  Copies (see :func:`copied_pages`) count as one.
     """
     owner = np.repeat(np.arange(len(streams)), [len(s) for s in streams])
     n = len(owner)
@@ -141,41 +183,41 @@ def repeated_runs(streams: list[list[int]], size: int = RUN_WORDS) -> tuple[np.n
         reach += step
     whole = np.zeros(n, bool)
     whole[: n - size + 1] = owner[size - 1 :] == owner[: n - size + 1]
-    order = np.lexsort((owner, rank))
-    ranks, owners = rank[order], owner[order]
-    new = np.ones(n, bool)
-    new[1:] = (ranks[1:] != ranks[:-1]) | (owners[1:] != owners[:-1])
-    pages = np.bincount(ranks[new], minlength=n)
-    shared = np.where(whole, pages[rank], 1)
+    original = copied_pages(rank[whole], owner[whole], shares)
+    shared = np.ones(n, np.int64)
+    shared[whole] = _sharing(rank[whole], original[owner[whole]])
     most = shared.copy()
     for back in range(1, min(size, n)):
         most[back:] = np.maximum(most[back:], np.where(owner[back:] == owner[:-back], shared[:-back], 1))
-    return most, owner
+    return most, len(np.unique(original))
 
 
 def _texts(sources: list[str]) -> list[str]:
     """Main texts of some pages of one host."""
-    distinct = list(dict.fromkeys(sources))
-    pages = [page_blocks(s) for s in distinct]
-    # With an article, everything outside it is frame.
-    pages = [[b for b in blocks if b[1]] if any(b[1] for b in blocks) else blocks for blocks in pages]
+    read = {}
+    for source in dict.fromkeys(sources):
+        blocks = page_blocks(source)
+        # With an article, everything outside it is frame.
+        read[source] = tuple([b for b in blocks if b[1]] or blocks)
+    pages = sorted(set(read.values()))
+    found = {blocks: "\n".join(text for text, _ in blocks) for blocks in pages}
     if len(pages) >= FRAME_PAGES:
         known: dict[str, int] = {}
         streams = [[known.setdefault(w, len(known)) for text, _ in blocks for w in text.split(" ")] for blocks in pages]
         if sum(map(len, streams)) > RUN_WORDS:
-            shared, _ = repeated_runs(streams)
+            copy_shares = np.array([ARTICLE_COPY if blocks and blocks[0][1] else FRAME_COPY for blocks in pages])
+            shared, different = repeated_runs(streams, copy_shares)
             at = 0
-            for number, blocks in enumerate(pages):
+            for blocks in pages:
                 kept = []
                 for text, article in blocks:
                     size = text.count(" ") + 1
                     share, least = (ARTICLE_SHARE, ARTICLE_PAGES) if article else (FRAME_SHARE, FRAME_PAGES)
-                    if len(pages) < least or shared[at : at + size].min() < max(share * len(pages), 2):
-                        kept.append((text, article))
+                    if different < least or shared[at : at + size].min() < max(share * different, 2):
+                        kept.append(text)
                     at += size
-                pages[number] = kept
-    found = {s: "\n".join(text for text, _ in blocks) for s, blocks in zip(distinct, pages, strict=True)}
-    return [found[s] for s in sources]
+                found[blocks] = "\n".join(kept)
+    return [found[read[s]] for s in sources]
 
 
 def extract_page_text(pages: DataFrame) -> DataFrame:
@@ -191,8 +233,9 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     is NULL or has no text.  Pages without a host are compared with each other.
 
     A host's pages are spread over groups of about ``GROUP_PAGES`` by a hash
-    of their html, so no task holds a large host; equal pages stay together
-    and count once.
+    of their html, so no task holds a large host.  Copies and near copies of a
+    page count once, so a text is not taken for boilerplate because the host has
+    it at many addresses.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1)), F.lit(""))
     source = F.coalesce("html", F.lit(""))

@@ -158,6 +158,25 @@ def test_page_text(spark):
     assert found == {i: f"Story {i} bold & new" for i in range(6)} | {10: "Té\nOne two\na < b", 11: "", 12: ""}
 
 
+def test_copies_of_a_page_keep_their_text():
+    def story(name, size=60):
+        return [" ".join(f"{name}{line}x{i}" for i in range(size)) for line in range(4)]
+
+    def page(lines, tag, number):
+        return f"<script>session={number}</script><{tag}>{''.join(f'<p>{line}</p>' for line in lines)}</{tag}>"
+
+    for tag in ("article", "div"):
+        # Copies with other scripts, and near copies with another last line.
+        for lines in ([story("a")] * 20, [[*story("a"), f"Copy number {i}"] for i in range(20)]):
+            found = page_text._texts([page(text, tag, i) for i, text in enumerate(lines)])
+            assert found == ["\n".join(text) for text in lines]
+        # What different stories share is still left out, also next to copies.
+        notice = " ".join(f"notice{i}" for i in range(12))
+        lines = [story(f"s{i % 15}n") for i in range(45)]
+        found = page_text._texts([page([*text, notice], tag, i) for i, text in enumerate(lines)])
+        assert found == ["\n".join(text) for text in lines]
+
+
 def test_personal_data(spark, odd_documents):
     # Numbers and addresses are made up.
     text = "é a.b@c.example 1.2.3.4 1.2.3.999 or 4111 1111 1111 1111 +49 30 1234567 call (030) 555-0199 or 2024-01-05"
