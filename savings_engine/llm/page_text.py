@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from savings_engine.session import fresh_folder
+
 # Pages of a host that share one suffix array.
 GROUP_PAGES = 400
-# Hosts are counted in this many cells, which every task gets.
-HOST_CELLS = 1 << 14
 # Words of the shortest run that counts as repeated.
 RUN_WORDS = 8
 # A run is boilerplate if this share of at least so many different pages has
@@ -232,17 +232,22 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     Returns per input row ``page_id``, ``url`` and ``text``, empty if the page
     is NULL or has no text.  Pages without a host are compared with each other.
 
-    A host's pages are spread over groups of about ``GROUP_PAGES`` by a hash
-    of their html, so no task holds a large host.  Copies and near copies of a
+    The pages of a host with more than ``GROUP_PAGES`` are spread over groups
+    of about that size by a hash of their html, so no task holds a large host.  Copies and near copies of a
     page count once, so a text is not taken for boilerplate because the host has
     it at many addresses.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^:/?#]*://([^/?#]*)", 1)), F.lit(""))
     source = F.coalesce("html", F.lit(""))
-    cell = F.pmod(F.xxhash64("host"), F.lit(HOST_CELLS))
-    rows = pages.select("page_id", "url", source.alias("html"), host.alias("host")).withColumn("cell", cell)
-    counts = rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
-    rows = rows.join(F.broadcast(counts), "cell").withColumn("part", F.pmod(F.xxhash64("html"), F.col("groups")))
+    rows = pages.select("page_id", "url", source.alias("html"), host.alias("host"))
+    # Large hosts are few.  Written first, their table has a known size, and the
+    # join moves the pages only if it is too large to send to every task.
+    path = fresh_folder(pages.sparkSession, "large-hosts")
+    counts = rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
+    counts.filter("groups > 1").write.parquet(path)
+    large = pages.sparkSession.read.schema("host string, groups long").parquet(path)
+    part = F.pmod(F.xxhash64("html"), F.coalesce("groups", F.lit(1)))
+    rows = rows.join(large, "host", "left").withColumn("part", part)
     id_type = pages.schema["page_id"].dataType
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -158,6 +158,18 @@ def test_page_text(spark):
     assert found == {i: f"Story {i} bold & new" for i in range(6)} | {10: "Té\nOne two\na < b", 11: "", 12: ""}
 
 
+def test_small_host_is_read_whole_beside_a_large_one(spark):
+    # Hashes of these two hosts agree in their last 14 bits.
+    large, small = "large.example", "small40361.example"
+    menu = "<div>" + " ".join(f"menu{i}" for i in range(12)) + "</div>"
+    rows = [(i, f"http://{large}/{i}", f"<p>{i}") for i in range(4000)]
+    rows += [(-i, f"http://{small}/{i}", f"{menu}<p>{' '.join(f's{i}w{k}' for k in range(30))}") for i in range(1, 7)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = page_text.extract_page_text(pages).collect()
+    assert len(found) == 4006
+    assert not [r for r in found if "menu" in r.text]
+
+
 def test_copies_of_a_page_keep_their_text():
     def story(name, size=60):
         return [" ".join(f"{name}{line}x{i}" for i in range(size)) for line in range(4)]
