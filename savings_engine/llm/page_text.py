@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,23 +67,38 @@ def _is_frame(name: str, rest: str, in_article: bool) -> bool:
         return True
     if not rest or name in ("html", "body", "main"):
         return False
-    if _HIDDEN.search(rest):
-        return True
+    return bool(_HIDDEN.search(rest))
+
+
+def _is_named_frame(name: str, rest: str) -> bool:
+    if not rest or name in ("html", "body", "main"):
+        return False
     words = {w for found in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", "".join(found).lower())}
     return not _FRAME_NAMES.isdisjoint(words)
 
 
 def page_blocks(source: str) -> list[tuple[str, bool]]:
-    """Text of every block outside frames, and whether it is in an article."""
-    blocks: list[tuple[str, bool]] = []
+    """Text of every block outside frames, and whether it is in an article.
+
+    An element that only its names mark as a frame is none if it is or holds
+    the main element or the page's article.  Comments and teasers can be articles
+    too: one inside such an element is the page's only if it has more text than
+    all that is outside.
+    """
+    blocks: list[tuple[str, int, frozenset[int]]] = []
     text: list[str] = []
-    # Open elements: name, whether inside a frame, whether inside an article.
-    stack = [("", False, False)]
+    # Main elements and outermost articles: name, and the named frames around.
+    articles: list[tuple[str, frozenset[int]]] = [("", frozenset())]
+    # Named frames, known by their place, that hold the main element or article.
+    opened: set[int] = set()
+    # Open elements: name, whether inside a frame, number of the article around
+    # (0 for none), named frames around.
+    stack: list[tuple[str, bool, int, frozenset[int]]] = [("", False, 0, frozenset())]
 
     def close_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined and not stack[-1][1]:
-            blocks.append((joined, stack[-1][2]))
+            blocks.append((joined, *stack[-1][2:]))
         text.clear()
 
     at = 0
@@ -111,17 +127,34 @@ def page_blocks(source: str) -> list[tuple[str, bool]]:
             continue
         if name in _BLOCKS and stack[-1][0] == "p" or name in _ENDS_ITSELF and stack[-1][0] == name:
             stack.pop()
-        _, framed, article = stack[-1]
-        frame = _is_frame(name, part["rest"], article)
-        article = article or name in ("article", "main")
+        _, framed, article, named = stack[-1]
+        frame = _is_frame(name, part["rest"], article > 0)
+        outermost = name == "article" and articles[article][0] != "article"
+        named_frame = not outermost and _is_named_frame(name, part["rest"])
+        if name == "main":
+            opened |= named
+        if outermost or name == "main" and not article:
+            articles.append((name, named))
+            article = len(articles) - 1
+        if named_frame:
+            named = named | {at}
         if name in _BLOCKS or name in ("td", "th"):
-            stack.append((name, framed or frame, article))
-        elif frame:
+            stack.append((name, framed or frame, article, named))
+        elif frame or named_frame:
             close_block()
-            stack.append((name, True, article))
+            stack.append((name, framed or frame, article, named))
     text.append(source[at:])
     close_block()
-    return blocks
+    outside = [(len(words), article) for words, article, named in blocks if named <= opened]
+    inside: Counter[int] = Counter()
+    for words, article, named in blocks:
+        if article and named == articles[article][1] and not named <= opened:
+            inside[article] += len(words)
+    if inside:
+        largest, size = inside.most_common(1)[0]
+        if size > (sum(n for n, article in outside if article) or sum(n for n, _ in outside)):
+            opened |= articles[largest][1]
+    return [(words, article > 0) for words, article, named in blocks if named <= opened]
 
 
 def _sharing(runs: np.ndarray, pages: np.ndarray) -> np.ndarray:

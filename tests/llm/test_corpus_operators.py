@@ -158,6 +158,19 @@ def test_page_text(spark):
     assert found == {i: f"Story {i} bold & new" for i in range(6)} | {10: "Té\nOne two\na < b", 11: "", 12: ""}
 
 
+def test_article_in_an_element_named_like_a_frame():
+    story, more = "<p>The story of the day", "<div id=comments><article class=comment>Fine</article></div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><main>{story}</main></div>",
+        f"<div class='content-sidebar-wrap'><div class=share>Share</div><article>{story}</article></div>{more}",
+        f"<article class='has-sidebar'>{story}<div class=sidebar>Side</div></article>{more}",
+        f"<main><div class='with-sidebar'><article>{story}{more}</article></div></main>",
+        f"<div class=sidebar><article>Teaser</article></div><main>{story}{more}</main>",
+    ):
+        assert page_text.page_blocks(page) == [("The story of the day", True)]
+    assert page_text.page_blocks(f"{story}{more}") == [("The story of the day", False)]
+
+
 def test_small_host_is_read_whole_beside_a_large_one(spark):
     # Hashes of these two hosts agree in their last 14 bits.
     large, small = "large.example", "small40361.example"
