@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from savings_engine.llm.words import LOWER, Words, byte_table, find_words, text_chunks
 
 UNKNOWN = "und"
-# Bounds of the training sample: documents per language, and the longest one used.
+# Bounds of the training sample: documents per language, and characters of each;
+# of a longer text, its middle is used.
 SAMPLE_DOCUMENTS = 250
 SAMPLE_CHARS = 50_000
 # Words that one chain links; a longer text is several chains.
@@ -197,9 +198,16 @@ def fit_language_model(texts: list[str], labels: list[str], rounds: int = 4, see
 
 def sample_texts(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tuple[list[str], list[str]]:
     """Texts and languages of at most ``documents`` documents of every language,
-    chosen by a hash of the text."""
-    rows = docs.filter(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS)).select(
-        "text", "lang", F.xxhash64("text", F.lit(5)).alias("draw")
+    chosen by a hash of the text.
+
+    A text of more than ``SAMPLE_CHARS`` characters gives that many from its
+    middle, as a book may begin and end with notes in another language.
+    """
+    start = F.greatest(F.floor((F.length("text") - SAMPLE_CHARS) / 2), F.lit(0)).cast("int") + 1
+    rows = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        F.col("text").substr(start, F.lit(SAMPLE_CHARS)).alias("text"),
+        "lang",
+        F.xxhash64("text", F.lit(5)).alias("draw"),
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     cuts = (

@@ -106,6 +106,15 @@ def test_languages_and_switches(spark, odd_documents):
     assert len(none) == 11 and {(r.lang_pred, r.score) for r in none} == {("und", 0.0)}
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    long = "note " * 10_000 + "lang " * 20_000 + "note " * 10_000
+    docs = spark.createDataFrame([("short text", "xx"), (long, "yy"), ("", "zz")], "text string, lang string")
+    texts, labels = language.sample_texts(docs)
+    found = dict(zip(labels, texts, strict=True))
+    assert found.keys() == {"xx", "yy"} and found["xx"] == "short text"
+    assert len(found["yy"]) == language.SAMPLE_CHARS and set(found["yy"].split()) == {"lang"}
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     scores, move = rng.normal(size=(5, 2)), rng.normal(size=(2, 2))
