@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from savings_engine.llm.captures import capture_histories, read_runs, write_archives
 from savings_engine.llm.contamination import find_benchmark_passages
+from savings_engine.llm.divergence import source_divergence
+from savings_engine.llm.embeddings import similar_vectors
 from savings_engine.llm.jaccard import similar_documents
 from savings_engine.llm.language import LanguageModel, fit_language_model, identify_languages, sample_texts
 from savings_engine.llm.mixing import mix_sources
 from savings_engine.llm.page_text import extract_page_text
 from savings_engine.llm.personal_data import find_personal_data
+from savings_engine.llm.ranking import search
 from savings_engine.llm.repeats import shared_passages
 from savings_engine.llm.rules import fit_quality_rules, rules_column, text_statistics
 from savings_engine.llm.token_files import read_id_checksums, read_token_index, write_token_files
@@ -133,3 +136,19 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of vectors of one label with a cosine of 0.93 and more."""
+    found = similar_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for the words of every benchmark item."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), top=10)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of every language differ, and the words that set each apart."""
+    return source_divergence(_table(spark, tables_dir, "documents"), least_docs=10, top_words=10)
