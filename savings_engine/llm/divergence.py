@@ -10,10 +10,13 @@ and sources are cut into blocks, whose products are exact and add up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +30,19 @@ SHARES = 1_000_000_000
 # A product has at most BLOCK_SOURCES * (BLOCK_WORDS + 1) columns on either side.
 BLOCK_SOURCES, BLOCK_WORDS = 32, 64
 
-# Texts whose words are counted at once; a longer text is still taken whole.
-CHUNK_BYTES = 8 << 20
+# Texts whose words are counted at once (a longer text is still taken whole),
+# and counts that a task gathers before it hands them on.
+CHUNK_BYTES, HELD_COUNTS = 4 << 20, 1_000_000
+
+
+def _runs_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings rows with equal keys together, and where each run starts."""
+    joined = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        joined = mix(joined ^ key.view(np.uint64)) + np.uint64(1)
+    order = np.argsort(joined)
+    joined = joined[order]
+    return order, np.flatnonzero(np.append(len(joined) > 0, joined[1:] != joined[:-1]))
 
 
 def _spelled(words: Words, places: np.ndarray) -> pa.StringArray:
@@ -40,43 +54,169 @@ def _spelled(words: Words, places: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(LOWER[words.data[letters]]))
 
 
-def _runs_of(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal (hash, owner) pairs together, and where each run starts."""
-    keys = mix(hashes ^ mix(owners.astype(np.int64).view(np.uint64) + np.uint64(1)))
-    order = np.argsort(keys)
-    keys = keys[order]
-    return order, np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+@dataclass
+class Counts:
+    """Occurrences of words in sources, and texts that have them, row by row."""
 
+    lang: np.ndarray
+    source: np.ndarray
+    hash: np.ndarray
+    count: np.ndarray
+    docs: np.ndarray
+    word: pa.StringArray
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the words of (group, text) rows, for each group and run of texts."""
-    for batch in batches:
-        group = batch.column("group").to_numpy()
-        for row, end, data, offsets in text_chunks(batch.column("text"), CHUNK_BYTES):
+    @staticmethod
+    def of_texts(lang: np.ndarray, source: np.ndarray, texts: pa.Array) -> Iterator[Counts]:
+        for row, end, data, offsets in text_chunks(texts, CHUNK_BYTES):
             words = find_words(data, offsets, LETTER_BYTES)
             text = np.repeat(np.arange(row, end), np.diff(words.first))
-            # First the words of each text, then those of each group.
-            place, starts = _runs_of(words.hashes, text)
-            found, text = np.diff(np.append(starts, len(place))), text[place[starts]]
-            place = place[starts]
-            order, starts = _runs_of(words.hashes[place], group[text])
-            if not len(starts):
-                continue
-            place, texts = place[order], np.diff(np.append(starts, len(order)))
-            columns = {
-                "group": pa.array(group[text[order[starts]]]),
-                "word": _spelled(words, place[starts]),
-                "count": pa.array(np.add.reduceat(found[order], starts)),
-                "docs": pa.array(texts),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``group``, ``word``, ``count`` (occurrences) and ``docs`` (texts with the
-    word) of the texts of each ``group`` (a number)."""
-    counted = docs.select("group", "text").mapInArrow(_count_batches, "group long, word string, count long, docs long")
-    return counted.groupBy("group", "word").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+            order, starts = _runs_of(words.hashes, text)
+            first = order[starts]
+            text, count = text[first], np.diff(np.append(starts, len(order)))
+            found = Counts(lang[text], source[text], words.hashes[first], count, np.ones(len(first), np.int64), None)
+            yield found.summed(lambda rows: _spelled(words, first[rows]))
+
+    def summed(self, spell: Callable[[np.ndarray], pa.StringArray]) -> Counts:
+        """One row for each word of a source; ``spell`` gives the words of chosen rows."""
+        order, starts = _runs_of(self.hash, self.source)
+        rows = order[starts]
+        sums = [np.add.reduceat(x[order], starts) if len(rows) else x for x in (self.count, self.docs)]
+        return Counts(self.lang[rows], self.source[rows], self.hash[rows], *sums, spell(rows))
+
+    @staticmethod
+    def joined(parts: list[Counts]) -> Counts:
+        numbers = [np.concatenate([getattr(p, c) for p in parts]) for c in ("lang", "source", "hash", "count", "docs")]
+        words = pa.concat_arrays([p.word for p in parts])
+        return Counts(*numbers, words).summed(lambda rows: words.take(pa.array(rows)))
+
+    def by_word(self) -> pa.RecordBatch:
+        """One row for each word of a language, with its counts by source."""
+        order, starts = _runs_of(self.hash, self.lang)
+        rows, ends = order[starts], pa.array(np.append(starts, len(order)).astype(np.int32))
+        columns = {
+            "lang": pa.array(self.lang[rows]),
+            "word": self.word.take(pa.array(rows)),
+            "docs": pa.array(np.add.reduceat(self.docs[order], starts) if len(rows) else self.docs),
+            "sources": pa.ListArray.from_arrays(ends, pa.array(self.source[order])),
+            "counts": pa.ListArray.from_arrays(ends, pa.array(self.count[order])),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: (lang, source, text) to the rows of :meth:`Counts.by_word`."""
+    held: list[Counts] = []
+    for batch in batches:
+        for found in Counts.of_texts(*(batch.column(c).to_numpy() for c in ("lang", "source")), batch.column("text")):
+            held.append(found)
+            if sum(len(x.hash) for x in held) > HELD_COUNTS:
+                held = [Counts.joined(held)]
+                if len(held[0].hash) > HELD_COUNTS // 2:
+                    yield held.pop().by_word()
+    if held:
+        yield Counts.joined(held).by_word()
+
+
+def _sum_sorted(rows: pa.Table) -> pa.Table:
+    """Add up neighbouring rows of the same word."""
+    rows = rows.combine_chunks()
+    lang, word = rows.column("lang"), rows.column("word")
+    new = np.ones(len(rows), bool)
+    if len(rows) > 1:
+        differ = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(word[1:], word[:-1]))
+        new[1:] = differ.to_numpy()
+    lists = rows.column("sources").chunk(0)
+    owner = np.repeat(np.cumsum(new) - 1, lists.value_lengths().to_numpy())
+    source, count = lists.flatten().to_numpy(), rows.column("counts").chunk(0).flatten().to_numpy()
+    order = np.lexsort((source, owner))
+    owner, source = owner[order], source[order]
+    starts = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (source[1:] != source[:-1])))
+    first = np.flatnonzero(new)
+    ends = pa.array(np.searchsorted(owner[starts], np.arange(len(first) + 1)).astype(np.int32))
+    columns = {
+        "lang": lang.take(pa.array(first)),
+        "word": word.take(pa.array(first)),
+        "docs": np.add.reduceat(rows.column("docs").to_numpy(), first),
+        "sources": pa.ListArray.from_arrays(ends, pa.array(source[starts])),
+        "counts": pa.ListArray.from_arrays(ends, pa.array(np.add.reduceat(count[order], starts))),
+    }
+    return pa.table(columns)
+
+
+def _in_blocks(words: pa.Table, first_block: int) -> pa.Table:
+    """A row for each word and source, words dealt to blocks of about equal frequency."""
+    lists = words.column("sources").combine_chunks()
+    count = words.column("counts").combine_chunks().flatten().to_numpy()
+    sizes = lists.value_lengths().to_numpy()
+    begins = np.cumsum(sizes) - sizes
+    total = np.add.reduceat(count, begins)
+    lang = words.column("lang").to_numpy()
+    order = np.lexsort((total, lang))
+    opens = np.append(True, lang[order][1:] != lang[order][:-1])
+    place = np.arange(len(order)) - np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
+    block, row, members = (np.empty(len(order), np.int64) for _ in range(3))
+    number = np.cumsum(place % BLOCK_WORDS == 0) - 1
+    block[order], row[order], members[order] = number + first_block, place % BLOCK_WORDS, np.bincount(number)[number]
+    owner = np.repeat(np.arange(len(order)), sizes)
+    columns = {
+        "block": block[owner],
+        "row": row[owner],
+        "words": members[owner],
+        "word": words.column("word").take(pa.array(owner)),
+        "total": total[owner],
+        "source": lists.flatten(),
+        "count": count,
+    }
+    return pa.table(columns)
+
+
+def _keep_common(least_docs: int) -> Callable:
+    """For ``mapInArrow`` over rows sorted by word: all counts of the words in
+    at least ``least_docs`` texts."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, last = TaskContext.get().partitionId() << 32, None
+        for batch in _and_end(batches):
+            if batch is not None:
+                rows = pa.Table.from_batches([batch])
+                rows = _sum_sorted(rows if last is None else pa.concat_tables([last, rows]))
+                # More rows of the last word may follow.
+                whole, last = rows[:-1], rows[-1:]
+            else:
+                whole, last = last, None
+            if whole is not None and len(common := whole.filter(pc.greater_equal(whole.column("docs"), least_docs))):
+                dealt = _in_blocks(common, block)
+                block = int(pc.max(dealt.column("block")).as_py()) + 1
+                yield from dealt.to_batches()
+
+    return kept
+
+
+def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches that have rows, then None."""
+    yield from (batch for batch in batches if batch.num_rows)
+    yield None
+
+
+def common_words(docs: DataFrame, least_docs: int) -> DataFrame:
+    """Counts by source of the words in at least ``least_docs`` texts of a language.
+
+    ``docs`` has ``lang`` and ``source`` as numbers, and ``text``; a source
+    number belongs to one language.  Returns ``source``, ``word``, ``count``,
+    ``total`` (of all sources) and the word's place in a matrix: ``block``,
+    ``row`` and ``words``, the rows of the block.
+    """
+    counted = docs.select("lang", "source", "text").mapInArrow(
+        _count_words, "lang long, word string, docs long, sources array<long>, counts array<long>"
+    )
+    return (
+        counted.repartition("lang", "word")
+        .sortWithinPartitions("lang", "word")
+        .mapInArrow(
+            _keep_common(least_docs),
+            "block long, row long, words long, word string, total long, source long, count long",
+        )
+    )
 
 
 def share(count: Column, total: Column, words: Column) -> Column:
@@ -94,14 +234,11 @@ def price(p: Column, q: Column) -> Column:
 def _priced_block(block: pa.Table) -> pa.Table:
     """Distances over the words of one block, for all pairs of its sources.
 
-    Rows with a word are uses of it.  One row without a word per source gives
-    its level for unused words, and the number of words in the block.
+    Every source has a row without a word, with its level for words that it
+    does not use; the other rows are the levels of the words that it uses.
     """
-    source, level, side = (block.column(c).to_numpy() for c in ("place", "level", "part"))
-    word = block.column("word").to_pandas()
-    unused = word.isna().to_numpy()
-    words, row = np.unique(word[~unused].to_numpy(str), return_inverse=True)
-    count = int(block.column("words").to_numpy()[unused][0])
+    source, level, side, row = (block.column(c).to_numpy() for c in ("place", "level", "part", "row"))
+    unused = row < 0
     # Columns are the levels of each source in turn, that for unused words first.
     order = np.lexsort((level, ~unused, source))
     new = np.ones(len(order), bool)
@@ -110,18 +247,19 @@ def _priced_block(block: pa.Table) -> pa.Table:
     column = np.empty(len(order), np.int64)
     column[order] = np.cumsum(new) - 1
     columns = order[new]
-    marks = np.zeros((len(words), len(columns)), np.float32)
-    marks[row, column[~unused]] = 1
+    marks = np.zeros((block.column("words")[0].as_py(), len(columns)), np.float32)
+    marks[row[~unused], column[~unused]] = 1
     begins = np.flatnonzero(unused[columns])
-    marks[:, begins] = 1 - np.add.reduceat(marks, begins, axis=1) if len(words) else 0
+    marks[:, begins] = 1 - np.add.reduceat(marks, begins, axis=1)
 
-    parts = np.unique(side)
-    left, right = side[columns] == parts[0], side[columns] == parts[-1]
+    left, right = side[columns] == side.min(), side[columns] == side.max()
     joint = (marks[:, left].T @ marks[:, right]).astype(np.int64)
     p, q = level[columns][left], level[columns][right]
     first, second = (np.flatnonzero(unused[columns][x]) for x in (left, right))
-    joint[np.ix_(first, second)] += count - len(words)
-    value = joint * ((p[:, None] - q) ** 2 // (p[:, None] + q))
+    used, other_used = np.nonzero(joint)
+    value = np.zeros_like(joint)
+    a, b = p[used], q[other_used]
+    value[used, other_used] = joint[used, other_used] * ((a - b) ** 2 // (a + b))
     value = np.add.reduceat(np.add.reduceat(value, first, axis=0), second, axis=1)
     one, other = source[columns][left][first], source[columns][right][second]
     a, b = np.nonzero(one[:, None] < other)
@@ -129,29 +267,21 @@ def _priced_block(block: pa.Table) -> pa.Table:
     return pa.table({"lang": lang, "one": one[a], "other": other[b], "value": value[a, b]})
 
 
-def _source_distances(used: DataFrame, kept: DataFrame, sources: DataFrame) -> DataFrame:
+def _source_distances(used: DataFrame, sources: DataFrame) -> DataFrame:
     """``lang``, ``one``, ``other`` (places of sources) and ``value`` for all pairs of sources."""
-    # Words of about the same frequency share blocks, which keeps levels few.
-    band = F.floor(F.log2("total")).cast("int")
-    kept = kept.select("lang", "word", band.alias("band"))
-    slots = kept.groupBy("lang", "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK_WORDS).alias("slots"))
-    dealt = kept.join(slots, ["lang", "band"]).withColumn("slot", F.pmod(F.xxhash64("word"), "slots"))
-    blocks = dealt.groupBy("lang", "band", "slot").agg(F.count(F.lit(1)).alias("words"))
-    unused = blocks.join(sources, "lang").select(
-        "lang", "band", "slot", "place", "parts", F.lit(None).cast("string").alias("word"), F.col("none").alias("level"), "words"
-    )
-    levels = used.join(dealt, ["lang", "word"]).select(
-        "lang", "band", "slot", "place", "parts", "word", F.col("p").alias("level"), F.lit(0).cast("long").alias("words")
-    )
-    part = F.floor(F.col("place") / BLOCK_SOURCES)
+    columns = ["lang", "block", "words", "place", "parts", "row", "level"]
+    blocks = used.select("lang", "block", "words").distinct().join(sources, "lang")
+    unused = blocks.withColumn("row", F.lit(-1).cast("long")).withColumn("level", F.col("none"))
     pairs = (
-        levels.union(unused)
-        .withColumn("part", part)
+        used.withColumn("level", F.col("p"))
+        .select(columns)
+        .union(unused.select(columns))
+        .withColumn("part", F.floor(F.col("place") / BLOCK_SOURCES))
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "with"))
         .withColumn("high", F.greatest("part", "with"))
     )
-    priced = pairs.groupBy("lang", "band", "slot", "low", "high").applyInArrow(
+    priced = pairs.groupBy("lang", "block", "low", "high").applyInArrow(
         _priced_block, "lang string, one long, other long, value long"
     )
     return priced.groupBy("lang", "one", "other").agg(F.sum("value").alias("value"))
@@ -173,49 +303,45 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top_words: int = 10
     spark = docs.sparkSession
     folder = fresh_folder(spark, "word-counts")
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    group = F.xxhash64("lang", "source")
-    groups = docs.select("lang", "source").distinct().withColumn("group", group)
-    word_counts(docs.withColumn("group", group)).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts").join(groups, "group").drop("group")
-
-    kept = (
-        counts.groupBy("lang", "word")
-        .agg(F.sum("count").alias("total"), F.sum("docs").alias("docs"))
-        .filter(F.col("docs") >= least_docs)
-    )
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_words"), F.sum("total").alias("n_lang"))
-    found = counts.join(kept, ["lang", "word"]).select("lang", "source", "word", counts["count"], "total")
-    sizes = found.groupBy("lang", "source").agg(F.sum("count").alias("n_source"))
-    by_name = Window.partitionBy("lang").orderBy("source")
+    number = F.xxhash64("lang", "source")
+    numbered = docs.select(F.xxhash64("lang").alias("lang"), number.alias("source"), "text")
+    common_words(numbered, least_docs).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words").withColumnRenamed("source", "number")
+
     none = F.lit(0).cast("long")
-    sources = (
-        groups.drop("group")
-        .join(sizes, ["lang", "source"], "left")
-        .join(langs, "lang", "left")
-        .na.fill(0, ["n_source", "n_words", "n_lang"])
+    by_name, in_lang = Window.partitionBy("lang").orderBy("source"), Window.partitionBy("lang")
+    sizes = words.groupBy("number").agg(F.sum("count").alias("n_source"))
+    names = docs.select("lang", "source").distinct().withColumn("number", number)
+    # Every word of a language is counted once: at its first source there.
+    by_lang = words.groupBy("block", "row").agg(F.min("number").alias("number"), F.first("total").alias("total"))
+    by_lang = by_lang.groupBy("number").agg(F.count(F.lit(1)).alias("n_words"), F.sum("total").alias("n_lang"))
+    (
+        names.join(sizes, "number", "left")
+        .join(by_lang, "number", "left")
+        .na.fill(0)
+        .withColumn("n_words", F.sum("n_words").over(in_lang))
+        .withColumn("n_lang", F.sum("n_lang").over(in_lang))
         .withColumn("place", F.row_number().over(by_name).cast("long") - 1)
-        .withColumn("parts", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("lang")) / BLOCK_SOURCES))
+        .withColumn("parts", F.ceil(F.count(F.lit(1)).over(in_lang) / BLOCK_SOURCES))
         .withColumn("none", F.when(F.col("n_words") > 0, share(none, F.col("n_source"), F.col("n_words"))))
+        .write.parquet(f"{folder}/sources")
     )
-    sources.write.parquet(f"{folder}/sources")
     sources = spark.read.parquet(f"{folder}/sources")
-    used = found.join(sources, ["lang", "source"]).withColumn("p", share(F.col("count"), F.col("n_source"), F.col("n_words")))
+    used = words.join(sources, "number").withColumn("p", share(F.col("count"), F.col("n_source"), F.col("n_words")))
 
-    distances = _source_distances(used, kept, sources.filter("n_words > 0"))
-    names = sources.select("lang", "place", "source")
     ways = [F.struct(F.col(a).alias("source"), F.col(b).alias("item")) for a, b in ("ab", "ba")]
     named = (
-        distances.join(names.select("lang", F.col("place").alias("one"), F.col("source").alias("a")), ["lang", "one"])
-        .join(names.select("lang", F.col("place").alias("other"), F.col("source").alias("b")), ["lang", "other"])
+        _source_distances(used, sources.filter("n_words > 0"))
+        .join(sources.select("lang", F.col("place").alias("one"), F.col("source").alias("a")), ["lang", "one"])
+        .join(sources.select("lang", F.col("place").alias("other"), F.col("source").alias("b")), ["lang", "other"])
         .select("lang", "value", F.inline(F.array(*ways)))
     )
     silent = sources.filter("n_words = 0").select("lang", "source")
     apart = silent.join(silent.withColumnRenamed("source", "item"), "lang").filter("source <> item")
     pairs = named.unionByName(apart.withColumn("value", none)).withColumn("part", F.lit("pair"))
 
-    q = share(F.col("total"), F.col("n_lang"), F.col("n_words"))
     terms = (
-        used.withColumn("q", q)
+        used.withColumn("q", share(F.col("total"), F.col("n_lang"), F.col("n_words")))
         .filter("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("word").alias("item"), price(F.col("p"), F.col("q")).alias("value"))
     )
