@@ -6,6 +6,7 @@ import inspect
 
 from savings_engine.plans import (
     analytics,
+    backfill,
     catalog,
     clearance,
     offer_feeds,
@@ -14,6 +15,7 @@ from savings_engine.plans import (
     recommendations,
     recommender,
     reports,
+    snapshots,
     stage_dumps,
 )
 from savings_engine.streaming import jobs as streams
@@ -29,6 +31,8 @@ _MODULES = (
     analytics,
     recommender,
     stage_dumps,
+    backfill,
+    snapshots,
     streams,
 )
 

@@ -64,6 +64,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The raw tables, and the member table that some reports read besides.
+TABLE_SCHEMAS = RAW_SCHEMAS | {
+    "members": _schema(
+        ("membership_nbr", T.LongType()),
+        ("home_club", T.LongType()),
+    ),
+}
+
 ITEM_STRUCT = _schema(
     ("itemId", T.LongType()),
     ("productId", T.StringType()),

@@ -8,6 +8,7 @@ reader options supplied by the caller.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,34 @@ def read_offer_extract_jdbc(
     )
 
 
+# Formats whose relations are paths, read by Spark itself.
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
+
+def is_query(relation: str) -> bool:
+    """Whether a relation is the text of a query rather than a name."""
+    return relation.split(maxsplit=1)[0].upper() in ("SELECT", "WITH")
+
+
+def read_relation(
+    spark: SparkSession, source_format: str, relation: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a table or the result of a query from any source Spark can read.
+
+    ``relation`` is a table name, a path or the text of a query.  With the
+    format ``catalog`` it is looked up in the session catalog.  For file
+    formats it is a path, or a query that Spark runs itself.  Every other
+    format is that of a connector, which gets the name as its option
+    ``dbtable``, or the text as its option ``query``, and runs it.
+    """
+    reader = spark.read.format(source_format).options(**(options or {}))
+    if source_format == "catalog" or source_format in FILE_FORMATS:
+        if is_query(relation):
+            return spark.sql(relation)
+        return spark.table(relation) if source_format == "catalog" else reader.load(relation)
+    return reader.option("query" if is_query(relation) else "dbtable", relation).load()
+
+
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Expose frames as temporary views, so warehouse SQL can run over them."""
     for name, frame in tables.items():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from savings_engine.schemas import RAW_SCHEMAS, same_types
+from savings_engine.schemas import RAW_SCHEMAS, TABLE_SCHEMAS, same_types
 
 
 class SchemaMismatch(ValueError):
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = Tr
 
 def read_path(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
     """Read the Parquet dataset at ``path`` as raw table ``name``."""
-    declared = RAW_SCHEMAS[name]
+    declared = TABLE_SCHEMAS[name]
     if check:
         found = spark.read.parquet(path).schema
         if not same_types(found, declared):
@@ -152,3 +152,7 @@ class Tables:
     @property
     def recommendations(self) -> DataFrame:
         return self.get("recommendations")
+
+    @property
+    def members(self) -> DataFrame:
+        return self.get("members")
