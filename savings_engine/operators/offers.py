@@ -274,3 +274,35 @@ def audience_sizes(member_offers: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy("offer_id")
         .agg(F.count(F.lit(1)).alias("number_of_members"))
     )
+
+
+def club_windows(offers: DataFrame, club_overrides: DataFrame) -> DataFrame:
+    """Per offer and listed club, the window in which the offer runs there.
+
+    It comes from the club's overrides (a NULL end meaning the offer's end),
+    or else from the offer's own bounds.
+    """
+    clubs = offers.select(
+        "offer_id",
+        "start_datetime",
+        "end_datetime",
+        F.explode(F.array_distinct("club_list")).alias("club"),
+    ).filter(F.col("club").isNotNull())
+    overrides = (
+        club_overrides.filter(F.col("club_number").isNotNull())
+        .join(offers.select("offer_id", F.col("end_datetime").alias("offer_end")), "offer_id")
+        .groupBy("offer_id", F.col("club_number").alias("club"))
+        .agg(
+            F.min("start_datetime").alias("ov_start"),
+            F.max(F.coalesce("end_datetime", "offer_end")).alias("ov_end"),
+            F.lit(True).alias("has_override"),
+        )
+    )
+    has = F.coalesce(F.col("has_override"), F.lit(False))
+    return clubs.join(overrides, ["offer_id", "club"], "left").select(
+        "offer_id",
+        "club",
+        has.alias("has_override"),
+        F.when(has, F.col("ov_start")).otherwise(F.col("start_datetime")).alias("window_start"),
+        F.when(has, F.col("ov_end")).otherwise(F.col("end_datetime")).alias("window_end"),
+    )

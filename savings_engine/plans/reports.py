@@ -82,25 +82,8 @@ def clearance_by_club(spark: SparkSession, tables_dir: str, day: date = DEFAULT_
 
 def current_base_price(spark: SparkSession, tables_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """The base price in force per item and club: latest effective date, then
-    the highest amount.  ``max`` of a struct picks it in one partial
-    aggregate, with no sort of each group."""
-    actions = Tables(spark, tables_dir).retail_actions
-    d = F.lit(day)
-    candidates = actions.filter(
-        (F.col("retailtype") == BASE_PRICE)
-        & F.col("retailamount").isNotNull()
-        & (F.col("effectivedate") <= d)
-        & (F.col("expirationdate").isNull() | (F.col("expirationdate") >= d))
-    )
-    best = candidates.groupBy("itemnbr", "clubnbr").agg(
-        F.max(F.struct("effectivedate", "retailamount")).alias("best")
-    )
-    return best.select(
-        "itemnbr",
-        "clubnbr",
-        F.col("best.retailamount").alias("base_price"),
-        F.col("best.effectivedate").alias("effectivedate"),
-    )
+    the highest amount."""
+    return pricing.base_prices_on(Tables(spark, tables_dir).retail_actions, day)
 
 
 def markdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,32 +266,7 @@ def club_offer_availability(
     there, from its overrides (a NULL end meaning the offer's end) or its own
     bounds."""
     t = Tables(spark, tables_dir)
-    offers = _live_valid(t, as_of, BROAD_SOURCES)
-    clubs = offers.select(
-        "offer_id",
-        "start_datetime",
-        "end_datetime",
-        F.explode(F.array_distinct("club_list")).alias("club"),
-    ).filter(F.col("club").isNotNull())
-    overrides = (
-        t.club_overrides.filter(F.col("club_number").isNotNull())
-        .join(offers.select("offer_id", F.col("end_datetime").alias("offer_end")), "offer_id")
-        .groupBy("offer_id", F.col("club_number").alias("club"))
-        .agg(
-            F.min("start_datetime").alias("ov_start"),
-            F.max(F.coalesce("end_datetime", "offer_end")).alias("ov_end"),
-            F.lit(True).alias("has_override"),
-        )
-    )
-    joined = clubs.join(overrides, ["offer_id", "club"], "left")
-    has = F.coalesce(F.col("has_override"), F.lit(False))
-    return joined.select(
-        "offer_id",
-        "club",
-        has.alias("has_override"),
-        F.when(has, F.col("ov_start")).otherwise(F.col("start_datetime")).alias("window_start"),
-        F.when(has, F.col("ov_end")).otherwise(F.col("end_datetime")).alias("window_end"),
-    )
+    return ops.club_windows(_live_valid(t, as_of, BROAD_SOURCES), t.club_overrides)
 
 
 def member_offer_wallet(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -585,8 +543,10 @@ SELECT club, count_if(offer_source = 'BROADREACH') AS broad_offers,
 FROM c GROUP BY club
 """
 
-CLUB_OFFER_AVAILABILITY_SQL = f"""
-WITH o AS ({_Q['live_broad']}),
+def club_windows_sql(offers: str) -> str:
+    """When and where the offers that the statement ``offers`` selects run."""
+    return f"""
+WITH o AS ({offers}),
 u AS (SELECT offer_id, unnest(club_list) AS club FROM o),
 c AS (SELECT DISTINCT offer_id, club FROM u WHERE club IS NOT NULL),
 ov AS (SELECT co.offer_id, co.club_number AS club, min(co.start_datetime) AS ov_start,
@@ -600,6 +560,9 @@ FROM c JOIN o ON c.offer_id = o.offer_id
 LEFT JOIN ov ON c.offer_id = ov.offer_id AND c.club = ov.club
 """
 
+
+CLUB_OFFER_AVAILABILITY_SQL = club_windows_sql(_Q["live_broad"])
+
 MEMBER_OFFER_WALLET_SQL = f"""
 WITH o AS (SELECT offer_id FROM ({_Q['live_personalized']}) x
            WHERE offer_id IN (SELECT offer_id FROM offer_items WHERE item_number IS NOT NULL))

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from savings_engine.schemas import RAW_SCHEMAS
+from savings_engine.schemas import TABLE_SCHEMAS
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
-        for name in RAW_SCHEMAS:
+        for name in TABLE_SCHEMAS:
             con.execute(
                 f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')"
             )
