@@ -10,11 +10,13 @@ from savings_engine.plans import (
     catalog,
     clearance,
     offer_feeds,
+    prices,
     publish,
     quality,
     recommendations,
     recommender,
     reports,
+    similar_products,
     snapshots,
     stage_dumps,
 )
@@ -24,6 +26,7 @@ _MODULES = (
     clearance,
     catalog,
     offer_feeds,
+    prices,
     publish,
     recommendations,
     quality,
@@ -33,6 +36,8 @@ _MODULES = (
     stage_dumps,
     backfill,
     snapshots,
+    prices,
+    similar_products,
     streams,
 )
 
