@@ -32,7 +32,7 @@ CROWD = 32
 # A task reports a shingle once it has met it in this many of its documents.
 LOCAL_CROWD = 4
 # Shingles a task holds before it reports and starts anew.
-HELD_SHINGLES = 8_000_000
+HELD_SHINGLES = 4_000_000
 # 64-bit words in the parity sketch of a set.
 SKETCH_WORDS = 8
 
@@ -81,10 +81,15 @@ def _crowded_shingles(docs: DataFrame, size: int) -> DataFrame:
     """
 
     def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        """Empties ``held``, and sorts in place: these are a task's largest arrays."""
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        counts = np.diff(np.append(starts, len(keys)))
         often = counts >= LOCAL_CROWD
         return pa.RecordBatch.from_arrays(
-            [pa.array((keys[often] << np.uint64(1)).view(np.int64)), pa.array(counts[often])], ["hash", "docs"]
+            [pa.array((keys[starts[often]] << np.uint64(1)).view(np.int64)), pa.array(counts[often])], ["hash", "docs"]
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +104,7 @@ def _crowded_shingles(docs: DataFrame, size: int) -> DataFrame:
                 total += len(keys)
                 if total >= HELD_SHINGLES:
                     yield repeated(held)
-                    held, total, seen = [], 0, set()
+                    total, seen = 0, set()
         if held:
             yield repeated(held)
 

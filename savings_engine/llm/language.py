@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from savings_engine.llm.words import LOWER, Words, byte_table, find_words, text_chunks
+from savings_engine.llm.words import LOWER, Words, byte_table, find_words, text_chunks, text_of
 
 UNKNOWN = "und"
 # Bounds of the training sample: documents per language, and characters of each;
@@ -227,7 +227,9 @@ def sample_texts(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tuple[li
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Predict the language of every whole text.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Where
+    whole rows should come back, ``doc_id`` can be a struct that holds the
+    text, and ``text`` left out.
     Returns per input row ``doc_id``, ``lang_pred``, ``score`` (its mean
     probability over the words) and ``runs``, the languages of successive
     runs of words with their lengths.  A text that is NULL or has no letter,
@@ -248,8 +250,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         model = shared.value
         names = pa.array([*(model.languages if model else ()), UNKNOWN], pa.string())
         for batch in batches:
-            lettered = batch.column(2).to_numpy(zero_copy_only=False)
-            for row, end, data, offsets in text_chunks(batch.column(1)):
+            lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
+            for row, end, data, offsets in text_chunks(text_of(batch)):
                 words = find_words(data, offsets, _LETTERS)
                 first, n = words.first, end - row
                 best, score = np.full(n, len(names) - 1), np.zeros(n)
@@ -271,7 +273,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 runs = pa.StructArray.from_arrays([names.take(pa.array(kinds)), pa.array(sizes)], ["lang", "words"])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0)[row:end],
+                        batch.column("doc_id")[row:end],
                         names.take(pa.array(best)),
                         pa.array(score),
                         pa.ListArray.from_arrays(pa.array(cuts), runs),
@@ -279,5 +281,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                     schema.names,
                 )
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(label, schema)
+    whole = "text" not in docs.columns
+    lettered = F.coalesce(F.col("doc_id.text" if whole else "text").rlike(r"\p{L}"), F.lit(False))
+    return docs.select("doc_id", *([] if whole else ["text"]), lettered.alias("lettered")).mapInArrow(label, schema)

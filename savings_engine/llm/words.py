@@ -153,3 +153,11 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         end = min(max(end, row + 1), len(texts))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+
+
+def text_of(batch: pa.RecordBatch) -> pa.Array:
+    """The ``text`` of each row: a column, or else a field of the ``doc_id`` structs."""
+    if "text" in batch.schema.names:
+        return batch.column("text")
+    rows = batch.column("doc_id")
+    return rows.flatten()[rows.type.get_field_index("text")]
