@@ -28,8 +28,14 @@ def _carried(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in no language the labels know."""
-    labelled = identify_languages(_carried(docs), train_language_model(docs))
+    """Drop documents without letters, and those in no language the labels know.
+
+    If no document has a label, all documents with a letter stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = identify_languages(docs.select(F.struct("*").alias("doc_id")), model)
     return labelled.filter(F.col("score") >= LEAST_LANGUAGE_SCORE).select("doc_id.*")
 
 
