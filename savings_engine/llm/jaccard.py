@@ -169,6 +169,23 @@ def _prefix_rows(docs: DataFrame, size: int, percent: int, crowded) -> DataFrame
     return rows.mapInArrow(describe, T.StructType(fields))
 
 
+def _passing_tokens(prefixes: DataFrame, shared) -> DataFrame:
+    """``group_id``, ``pos`` and ``token`` of the prefix shingles that a sieve of
+    those of several groups lets through; most shingles have one group only."""
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("prefix")
+            sizes, tokens = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+            places = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hit = np.flatnonzero(passes(shared.value, tokens))
+            groups = batch.column("group_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[hit]))
+            columns = [groups, pa.array(places[hit], pa.int32()), pa.array(tokens[hit])]
+            yield pa.RecordBatch.from_arrays(columns, ["group_id", "pos", "token"])
+
+    return prefixes.mapInArrow(passing, "group_id long, pos int, token long")
+
+
 def _may_overlap(percent: int) -> Column:
     """Whether rows ``a`` and ``b`` can link, given their sizes and how many
     rarer shingles come before one they share."""
@@ -279,11 +296,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     members = members.join(heads, "group_id").checkpoint()
 
     # Shingles that the prefixes of several groups share, by group.
-    tokens = classes.join(heads, F.col("set_id") == F.col("head"), "left_semi").select(
-        "group_id", F.posexplode("prefix").alias("pos", "token")
-    )
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("token")
-    tokens = tokens.join(shared, "token").checkpoint()
+    prefixes = classes.join(heads, F.col("set_id") == F.col("head"), "left_semi").select("group_id", "prefix")
+    met = prefixes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("groups"))
+    shared = met.filter("groups > 1").select("token").checkpoint()
+    tokens = _passing_tokens(prefixes, build_sieve(shared)).join(shared, "token").checkpoint()
 
     # Every group meets the group of each shingle that has the fewest rarer ones.
     firsts = members.filter("set_id = head").select("group_id", "set_id", "n", "sketch")
