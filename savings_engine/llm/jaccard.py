@@ -169,9 +169,9 @@ def _prefix_rows(docs: DataFrame, size: int, percent: int, crowded) -> DataFrame
     return rows.mapInArrow(describe, T.StructType(fields))
 
 
-def _passing_tokens(prefixes: DataFrame, shared) -> DataFrame:
-    """``group_id``, ``pos`` and ``token`` of the prefix shingles that a sieve of
-    those of several groups lets through; most shingles have one group only."""
+def _passing_tokens(classes: DataFrame, shared) -> DataFrame:
+    """``group_id``, ``set_id``, ``pos`` and ``token`` of the prefix shingles that
+    a sieve of those of several sets lets through; most are in one set only."""
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,11 +179,24 @@ def _passing_tokens(prefixes: DataFrame, shared) -> DataFrame:
             sizes, tokens = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
             places = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             hit = np.flatnonzero(passes(shared.value, tokens))
-            groups = batch.column("group_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[hit]))
-            columns = [groups, pa.array(places[hit], pa.int32()), pa.array(tokens[hit])]
-            yield pa.RecordBatch.from_arrays(columns, ["group_id", "pos", "token"])
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes)[hit])
+            ids = [batch.column(c).take(owner) for c in ("group_id", "set_id")]
+            columns = [*ids, pa.array(places[hit], pa.int32()), pa.array(tokens[hit])]
+            yield pa.RecordBatch.from_arrays(columns, ["group_id", "set_id", "pos", "token"])
 
-    return prefixes.mapInArrow(passing, "group_id long, pos int, token long")
+    rows = classes.select("group_id", "set_id", "prefix")
+    return rows.mapInArrow(passing, "group_id long, set_id long, pos int, token long")
+
+
+def _in_pairs(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The classes whose set id is an end of ``pairs`` (``x``, ``y``), and few others."""
+    ends = build_sieve(pairs.select(F.explode(F.array("x", "y"))))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(ends.value, batch.column("set_id").to_numpy())))
+
+    return classes.mapInArrow(chosen, classes.schema)
 
 
 def _may_overlap(percent: int) -> Column:
@@ -224,8 +237,8 @@ def _prefixes_agree(percent: int) -> Column:
 
 def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int, crowded) -> DataFrame:
     """The pairs of set ids (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
-    known = classes.select("set_id", "n", "prefix", "sketch")
+    pairs = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct().checkpoint()
+    known = _in_pairs(classes.select("set_id", "n", "prefix", "sketch"), pairs)
     pairs = (
         pairs.join(known.alias("a"), F.col("x") == F.col("a.set_id"))
         .join(known.alias("b"), F.col("y") == F.col("b.set_id"))
@@ -295,11 +308,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     members = classes.select("group_id", "set_id", "n", _folded("sketch").alias("sketch"))
     members = members.join(heads, "group_id").checkpoint()
 
-    # Shingles that the prefixes of several groups share, by group.
-    prefixes = classes.join(heads, F.col("set_id") == F.col("head"), "left_semi").select("group_id", "prefix")
-    met = prefixes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("groups"))
-    shared = met.filter("groups > 1").select("token").checkpoint()
-    tokens = _passing_tokens(prefixes, build_sieve(shared)).join(shared, "token").checkpoint()
+    # Shingles that the prefixes of several sets share, by group.
+    met = classes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("sets"))
+    shared = met.filter("sets > 1").select("token").checkpoint()
+    tokens = (
+        _passing_tokens(classes, build_sieve(shared))
+        .join(heads.select("head"), F.col("set_id") == F.col("head"), "left_semi")
+        .join(shared, "token")
+        .select("token", "group_id", "pos")
+        .checkpoint()
+    )
 
     # Every group meets the group of each shingle that has the fewest rarer ones.
     firsts = members.filter("set_id = head").select("group_id", "set_id", "n", "sketch")
