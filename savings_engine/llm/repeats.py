@@ -3,8 +3,12 @@
 Only suffixes at minimiser positions are kept: the places where the hash of
 the next words is the smallest nearby.  Equal passages select equal places, so
 every long enough passage keeps at least one.  Tasks sort their suffixes and
-compare neighbours, Spark merges what they found, and matches are then
-extended word by word to the left and right.
+compare neighbours, and Spark merges what they found.
+
+Every repeated suffix is then extended to its stretch: all passages, to its left
+and right, that selected it.  Inside a shared text stretches are equal as a
+whole, so a single row stands for many passages; only different stretches are
+compared passage by passage, to find where a shared text begins and ends.
 """
 
 from __future__ import annotations
@@ -19,41 +23,69 @@ from pyspark.sql import types as T
 
 from savings_engine.llm.sieve import build_sieve, passes
 from savings_engine.llm.totals import count_words
-from savings_engine.llm.words import Words, find_words, text_chunks
-from savings_engine.session import checkpoint_root
+from savings_engine.llm.words import Words, find_words, mix, text_chunks
+from savings_engine.session import checkpoint_root, fresh_folder
 
 # Suffixes that a task sorts at once.
 HELD_SUFFIXES = 4_000_000
 
 
-def _slide(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``size`` values."""
+def _lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every run of ``size`` values."""
     reach = 1
     while 2 * reach <= size:
-        values = pick(values[:-reach], values[reach:])
+        values = np.minimum(values[:-reach], values[reach:])
         reach *= 2
     rest = size - reach
-    return pick(values[:-rest], values[rest:]) if rest else values
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def _suffix_words(passage: int) -> int:
+    """How many of its first words a suffix is known by."""
+    return max(1, passage // 5 * 2)
 
 
-def minimisers(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words of the selected suffixes.
+def lowest_suffixes(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and first word of every run of ``passage`` words, and the hash of
+    the suffix that it selects: the smallest of those that begin in it.
 
-    A suffix is known by its first ``passage // 5 * 2`` words; any run of
-    ``passage`` words holds a selected one whole.
+    The words that a suffix is known by must lie in the run.
     """
-    gram = max(1, passage // 5 * 2)
+    gram = _suffix_words(passage)
     near = passage - gram + 1
     grams, starts = words.windows(gram)
-    _, whole = words.windows(passage)
+    runs, whole = words.windows(passage)
     if not len(whole):
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return runs, whole, np.empty(0, np.uint64)
     dense = np.full(len(words.hashes) + near, np.uint64(0xFFFFFFFFFFFFFFFF))
     dense[starts] = grams
-    lowest = np.zeros(len(dense) + near, np.uint64)
-    lowest[whole + near - 1] = _slide(dense, near, np.minimum)[whole]
-    chosen = starts[_slide(lowest, near, np.maximum)[starts] == dense[starts]]
-    return dense[chosen], chosen
+    return runs, whole, _lowest(dense, near)[whole]
+
+
+def _changes(whole: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Where a run does not follow the one before it, or selects another suffix."""
+    new = np.ones(len(whole), bool)
+    new[1:] = (np.diff(whole) != 1) | (lowest[1:] != lowest[:-1])
+    return new
+
+
+def stretches(words: Words, passage: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Consecutive runs of ``passage`` words that select the same repeated suffix.
+
+    Returns the hash, the first word and the number of runs of every stretch,
+    and the hashes of all their runs.  ``repeated`` is a sieve of suffixes.
+    """
+    runs, whole, lowest = lowest_suffixes(words, passage)
+    hit = passes(repeated, lowest)
+    runs, whole, lowest = runs[hit], whole[hit], lowest[hit]
+    at = np.flatnonzero(_changes(whole, lowest))
+    # A suffix is selected by few runs, unless the text repeats itself.
+    place = np.arange(len(whole)) - np.repeat(at, np.diff(np.append(at, len(whole))))
+    at = np.flatnonzero(place % (passage - _suffix_words(passage) + 1) == 0)
+    sizes = np.diff(np.append(at, len(whole)))
+    # The first and the last run hold all words of the stretch.
+    known = mix(mix(runs[at] + sizes.astype(np.uint64)) ^ runs[at + sizes - 1]) if len(at) else runs
+    return known, whole[at], sizes, runs
 
 
 def _repeated_suffixes(docs: DataFrame, passage: int, chosen: Callable) -> DataFrame:
@@ -71,7 +103,8 @@ def _repeated_suffixes(docs: DataFrame, passage: int, chosen: Callable) -> DataF
         held, total = [], 0
         for batch in map(chosen, batches):
             for _, _, data, offsets in text_chunks(batch.column(1)):
-                hashes, _ = minimisers(find_words(data, offsets), passage)
+                _, whole, lowest = lowest_suffixes(find_words(data, offsets), passage)
+                hashes = lowest[_changes(whole, lowest)]
                 held.append(hashes)
                 total += len(hashes)
             if total >= HELD_SUFFIXES:
@@ -91,8 +124,8 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     are runs of characters other than ASCII white space, with A-Z as a-z.
 
     Returns one row per run: ``doc_id``, ``first_word``, ``end_word``
-    (exclusive), ``n_words`` and ``other_doc_id``, the smallest id of another
-    document that shares a part of it.  Runs that overlap are one.  Documents
+    (exclusive), ``n_words`` and ``other_doc_id``, the id of another document
+    that shares a part of it.  Runs that overlap are one.  Documents
     that share nothing, have a NULL text or have no id return no row;
     repeated rows of one id are one document.
     """
@@ -114,51 +147,65 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
 
     sieve = build_sieve(_repeated_suffixes(docs, passage, chosen))
     schema = T.StructType(
-        [docs.schema["doc_id"], T.StructField("first_word", T.IntegerType()), T.StructField("hash", T.LongType())]
+        [
+            docs.schema["doc_id"],
+            T.StructField("first_word", T.IntegerType()),
+            T.StructField("stretch", T.LongType()),
+            T.StructField("passages", T.ArrayType(T.LongType())),
+        ]
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(chosen, batches):
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 words = find_words(data, offsets)
-                hashes, starts = minimisers(words, passage)
-                starts = starts[passes(sieve.value, hashes)]
-                if not len(starts):
-                    continue
-                # Every run of the wanted length around a repeated suffix.
-                edges = np.zeros(len(words.hashes) + 2, np.int32)
-                np.add.at(edges, np.maximum(starts - (passage - passage // 5 * 2), 0), 1)
-                np.add.at(edges, starts + 1, -1)
-                runs, at = words.windows(passage)
-                near = np.cumsum(edges)[at] > 0
-                runs, at = runs[near], at[near]
+                known, at, sizes, runs = stretches(words, passage, sieve.value)
                 owner = np.searchsorted(words.first, at, "right") - 1
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(row + owner)),
                         pa.array((at - words.first[owner]).astype(np.int32)),
-                        pa.array(runs.view(np.int64)),
+                        pa.array(known.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64))),
                     ],
                     schema.names,
                 )
 
-    runs = docs.mapInArrow(extend, schema)
-    shared = (
-        runs.groupBy("hash")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .filter("low < high")
+    found = docs.mapInArrow(extend, schema)
+    different = found.groupBy("stretch").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("passages").alias("passages")
     )
+    passages = different.select("stretch", "low", "high", F.posexplode("passages").alias("place", "hash")).checkpoint()
+    shared = passages.groupBy("hash").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    # Two passages of a stretch always overlap, so what it shares is one run.
+    parts = (
+        passages.select("stretch", "place", "hash")
+        .join(shared, "hash")
+        .groupBy("stretch")
+        .agg(F.min("place").alias("from"), F.max("place").alias("to"), F.min("low").alias("low"), F.min("high").alias("high"))
+    )
+    # Read from files, a stretch of very many documents can be split over tasks.
+    path = fresh_folder(docs.sparkSession, "shared-stretches")
+    parts.write.parquet(path)
+    parts = docs.sparkSession.read.schema(parts.schema).parquet(path)
     other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    found = runs.join(shared, "hash").select("doc_id", "first_word", other.alias("other"))
-    order = Window.partitionBy("doc_id").orderBy("first_word")
-    gap = F.col("first_word") > F.lag("first_word").over(order) + passage
+    found = found.drop("passages").join(parts, "stretch")
+    found = found.select(
+        "doc_id",
+        (F.col("first_word") + F.col("from")).alias("first_word"),
+        (F.col("first_word") + F.col("to") + passage).alias("end_word"),
+        other.alias("other"),
+    )
+    order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
+    before = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     partial = (
-        found.withColumn("new", F.coalesce(gap.cast("int"), F.lit(0)))
+        found.withColumn("new", F.coalesce((F.col("first_word") > before).cast("int"), F.lit(0)))
         .withColumn("run", F.sum("new").over(order))
         .groupBy("doc_id", "run")
         .agg(
             F.min("first_word").alias("first_word"),
-            (F.max("first_word") + passage).alias("end_word"),
+            F.max("end_word").alias("end_word"),
             F.min("other").alias("other_doc_id"),
         )
         .join(copies.select("doc_id"), "doc_id", "left_anti")

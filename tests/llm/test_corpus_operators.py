@@ -131,6 +131,36 @@ def test_shared_passages(odd_documents):
     assert repeats.shared_passages(odd_documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("passage", [1, 2, 7, 20])
+def test_shared_passages_equal_comparing_all_runs(spark, passage):
+    """Made-up texts of pieces that recur whole, cut, alone and beside others."""
+    draw = random.Random(passage)
+    pieces = [[f"p{i}w{draw.randrange(99 if i else 1)}" for _ in range(draw.randrange(5, 60))] for i in range(9)]
+    texts = {}
+    for doc_id in range(60):
+        text = []
+        for _ in range(draw.randrange(5)):
+            piece = draw.choice(pieces)
+            start = draw.choice([0, 0, draw.randrange(len(piece))])
+            text += piece[start:] + [f"d{doc_id}x{i}" for i in range(draw.randrange(4))]
+        texts[doc_id] = text
+    texts |= {100: texts[3], 101: texts[3], 102: []}
+    owners = {}
+    for doc_id, text in texts.items():
+        for i in range(len(text) - passage + 1):
+            owners.setdefault(tuple(text[i : i + passage]), set()).add(doc_id)
+    expected = set()
+    for doc_id, text in texts.items():
+        at = [i for i in range(len(text) - passage + 1) if len(owners[tuple(text[i : i + passage])]) > 1]
+        ends = [i for i, after in zip(at, [*at[1:], 10**9], strict=False) if after > i + passage]
+        starts = [i for i, before in zip(at, [-(10**9), *at], strict=False) if i > before + passage]
+        expected |= {(doc_id, a, b + passage) for a, b in zip(starts, ends, strict=True)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id long, text string")
+    found = repeats.shared_passages(docs, passage).collect()
+    assert sorted((r.doc_id, r.first_word, r.end_word) for r in found) == sorted(expected)
+    assert all(r.other_doc_id != r.doc_id for r in found)
+
+
 def test_archives_round_trip(spark):
     # The last payload holds text that looks like the start of a record.
     long = "t" * 120
