@@ -5,15 +5,17 @@ the next words is the smallest nearby.  Equal passages select equal places, so
 every long enough passage keeps at least one.  Tasks sort their suffixes and
 compare neighbours, and Spark merges what they found.
 
-Every repeated suffix is then extended to its stretch: all passages, to its left
-and right, that selected it.  Inside a shared text stretches are equal as a
-whole, so a single row stands for many passages; only different stretches are
-compared passage by passage, to find where a shared text begins and ends.
+Repeated suffixes are then extended to the left and right, first in steps and, if
+the extended ones repeat too, to their stretch: all passages that selected the
+suffix.  Inside a shared text stretches are equal as a whole, so a single row
+stands for many passages; only different stretches are compared passage by
+passage, to find where a shared text begins and ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,65 +33,79 @@ HELD_SUFFIXES = 4_000_000
 
 
 def _lowest(values: np.ndarray, size: int) -> np.ndarray:
-    """The smallest of every run of ``size`` values."""
-    reach = 1
+    """Place of the smallest of every run of ``size`` values, the first of equal ones."""
+
+    def lower(at: np.ndarray, by: int) -> np.ndarray:
+        left, right = at[:-by], at[by:]
+        return np.where(values[right] < values[left], right, left)
+
+    at, reach = np.arange(len(values)), 1
     while 2 * reach <= size:
-        values = np.minimum(values[:-reach], values[reach:])
+        at = lower(at, reach)
         reach *= 2
-    rest = size - reach
-    return np.minimum(values[:-rest], values[rest:]) if rest else values
+    return lower(at, size - reach) if size > reach else at
 
 
-def _suffix_words(passage: int) -> int:
-    """How many of its first words a suffix is known by."""
-    return max(1, passage // 5 * 2)
+def _by_start(words: Words, size: int, beyond: int = 0) -> np.ndarray:
+    """Hash of the ``size`` words from every word on; the highest value where the text ends before."""
+    hashes, starts = words.windows(size)
+    dense = np.full(len(words.hashes) + beyond, np.uint64(0xFFFFFFFFFFFFFFFF))
+    dense[starts] = hashes
+    return dense
 
 
-def lowest_suffixes(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first word of every run of ``passage`` words, and the hash of
-    the suffix that it selects: the smallest of those that begin in it.
+@dataclass
+class Passages:
+    """Runs of words: their hashes and first words, the first word of the suffix
+    that each selects, and the suffix's hash.
 
-    The words that a suffix is known by must lie in the run.
+    A suffix is known by its first words, two fifths of a passage.  A passage
+    selects the one with the smallest hash of those that lie in it.
     """
-    gram = _suffix_words(passage)
-    near = passage - gram + 1
-    grams, starts = words.windows(gram)
-    runs, whole = words.windows(passage)
-    if not len(whole):
-        return runs, whole, np.empty(0, np.uint64)
-    dense = np.full(len(words.hashes) + near, np.uint64(0xFFFFFFFFFFFFFFFF))
-    dense[starts] = grams
-    return runs, whole, _lowest(dense, near)[whole]
-
-
-def _changes(whole: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-    """Where a run does not follow the one before it, or selects another suffix."""
-    new = np.ones(len(whole), bool)
-    new[1:] = (np.diff(whole) != 1) | (lowest[1:] != lowest[:-1])
-    return new
 
-
-def stretches(words: Words, passage: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Consecutive runs of ``passage`` words that select the same repeated suffix.
-
-    Returns the hash, the first word and the number of runs of every stretch,
-    and the hashes of all their runs.  ``repeated`` is a sieve of suffixes.
-    """
-    runs, whole, lowest = lowest_suffixes(words, passage)
-    hit = passes(repeated, lowest)
-    runs, whole, lowest = runs[hit], whole[hit], lowest[hit]
-    at = np.flatnonzero(_changes(whole, lowest))
-    # A suffix is selected by few runs, unless the text repeats itself.
-    place = np.arange(len(whole)) - np.repeat(at, np.diff(np.append(at, len(whole))))
-    at = np.flatnonzero(place % (passage - _suffix_words(passage) + 1) == 0)
-    sizes = np.diff(np.append(at, len(whole)))
-    # The first and the last run hold all words of the stretch.
-    known = mix(mix(runs[at] + sizes.astype(np.uint64)) ^ runs[at + sizes - 1]) if len(at) else runs
-    return known, whole[at], sizes, runs
-
-
-def _repeated_suffixes(docs: DataFrame, passage: int, chosen: Callable) -> DataFrame:
-    """Hashes of the suffixes that occur more than once in all documents."""
+    hashes: np.ndarray
+    starts: np.ndarray
+    suffixes: np.ndarray
+    known: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, size: int) -> Passages:
+        hashes, starts = words.windows(size)
+        if not len(starts):
+            return cls(hashes, starts, starts, hashes)
+        gram = max(1, size // 5 * 2)
+        grams = _by_start(words, gram, beyond=size)
+        suffixes = _lowest(grams, size - gram + 1)[starts]
+        return cls(hashes, starts, suffixes, grams[suffixes])
+
+    def chosen(self, hit: np.ndarray) -> Passages:
+        return Passages(self.hashes[hit], self.starts[hit], self.suffixes[hit], self.known[hit])
+
+    def extended(self, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of what each has in common with its neighbours: all
+        that begin about as far to the left of the same suffix."""
+        step = max(1, size // 6)
+        first = self.suffixes - (self.suffixes - self.starts) // step * step
+        return first, _by_start(words, size - step + 1)[first]
+
+    def stretches(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the first of every row of passages that select equal suffixes,
+        and the rows' sizes; longer rows are cut after ``most`` passages."""
+        new = np.ones(len(self.starts), bool)
+        new[1:] = (np.diff(self.starts) != 1) | (self.known[1:] != self.known[:-1])
+        at = np.flatnonzero(new)
+        place = np.arange(len(new)) - np.repeat(at, np.diff(np.append(at, len(new))))
+        at = np.flatnonzero(place % most == 0)
+        return at, np.diff(np.append(at, len(new)))
+
+
+def _changes(places: np.ndarray) -> np.ndarray:
+    """Index of every value that differs from the one before it."""
+    return np.flatnonzero(np.append(True, places[1:] != places[:-1])[: len(places)])
+
+
+def _repeated(docs: DataFrame, hashes_of: Callable[[Words], np.ndarray], chosen: Callable) -> DataFrame:
+    """The hashes that occur more than once in all documents."""
 
     def neighbours(held: list[np.ndarray]) -> pa.RecordBatch:
         ordered = np.sort(np.concatenate(held))
@@ -103,10 +119,9 @@ def _repeated_suffixes(docs: DataFrame, passage: int, chosen: Callable) -> DataF
         held, total = [], 0
         for batch in map(chosen, batches):
             for _, _, data, offsets in text_chunks(batch.column(1)):
-                _, whole, lowest = lowest_suffixes(find_words(data, offsets), passage)
-                hashes = lowest[_changes(whole, lowest)]
-                held.append(hashes)
-                total += len(hashes)
+                words = find_words(data, offsets)
+                held.append(hashes_of(words))
+                total += len(held[-1])
             if total >= HELD_SUFFIXES:
                 yield neighbours(held)
                 held, total = [], 0
@@ -145,7 +160,21 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     def chosen(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(passes(first.value, batch.column(2).to_numpy(zero_copy_only=False))))
 
-    sieve = build_sieve(_repeated_suffixes(docs, passage, chosen))
+    def suffixes(words: Words) -> np.ndarray:
+        found = Passages.of(words, passage)
+        return found.known[_changes(found.suffixes)]
+
+    repeated = build_sieve(_repeated(docs, suffixes, chosen))
+
+    def around_repeated(words: Words) -> Passages:
+        found = Passages.of(words, passage)
+        return found.chosen(passes(repeated.value, found.known))
+
+    def extensions(words: Words) -> np.ndarray:
+        first, longer = around_repeated(words).extended(words, passage)
+        return longer[_changes(first)]
+
+    still_repeated = build_sieve(_repeated(docs, extensions, chosen))
     schema = T.StructType(
         [
             docs.schema["doc_id"],
@@ -159,7 +188,12 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
         for batch in map(chosen, batches):
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 words = find_words(data, offsets)
-                known, at, sizes, runs = stretches(words, passage, sieve.value)
+                found = around_repeated(words)
+                found = found.chosen(passes(still_repeated.value, found.extended(words, passage)[1]))
+                at, sizes = found.stretches(most=passage)
+                # The first and the last passage hold all words of a stretch.
+                known = mix(mix(found.hashes[at] + sizes.astype(np.uint64)) ^ found.hashes[at + sizes - 1])
+                at = found.starts[at]
                 owner = np.searchsorted(words.first, at, "right") - 1
                 ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -167,20 +201,47 @@ def shared_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
                         batch.column(0).take(pa.array(row + owner)),
                         pa.array((at - words.first[owner]).astype(np.int32)),
                         pa.array(known.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(found.hashes.view(np.int64))),
                     ],
                     schema.names,
                 )
 
     found = docs.mapInArrow(extend, schema)
-    different = found.groupBy("stretch").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("passages").alias("passages")
+    different = (
+        found.groupBy("stretch")
+        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("passages").alias("passages"))
+        .checkpoint()
     )
-    passages = different.select("stretch", "low", "high", F.posexplode("passages").alias("place", "hash")).checkpoint()
-    shared = passages.groupBy("hash").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    whole = different.filter("low < high").select(
+        "stretch", F.lit(0).alias("from"), (F.size("passages") - 1).alias("to"), "low", "high"
+    )
+    # Stretches of one document may share some of their passages with others.
+    single = different.filter("low = high").select("stretch", "passages")
+    shared = (
+        different.select("low", "high", F.explode("passages").alias("hash"))
+        .groupBy("hash")
+        .agg(F.max(F.col("low") == F.col("high")).alias("single"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .filter("single and low < high")
+        .drop("single")
+        .checkpoint()
+    )
+    edges = build_sieve(shared.select("hash"))
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            sizes, hashes = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+            places = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hit = np.flatnonzero(passes(edges.value, hashes))
+            owner = np.repeat(np.arange(len(sizes)), sizes)[hit]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner)), pa.array(places[hit], pa.int32()), pa.array(hashes[hit])],
+                ["stretch", "place", "hash"],
+            )
+
     # Two passages of a stretch always overlap, so what it shares is one run.
-    parts = (
-        passages.select("stretch", "place", "hash")
+    parts = whole.union(
+        single.mapInArrow(passing, "stretch long, place int, hash long")
         .join(shared, "hash")
         .groupBy("stretch")
         .agg(F.min("place").alias("from"), F.max("place").alias("to"), F.min("low").alias("low"), F.min("high").alias("high"))
