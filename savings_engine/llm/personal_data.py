@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -238,17 +240,29 @@ def candidate_model() -> BoostedTrees:
     return fit_trees(*made_examples())
 
 
+def _touches(starts: list[int], ends: list[int], start: int, end: int) -> bool:
+    """Whether a span touches one of those given by ascending starts and ends."""
+    at = bisect_right(ends, start)
+    return at < len(starts) and starts[at] < end
+
+
 def add_spans(text: str, found: list[Span], model: BoostedTrees) -> list[Span]:
     """Accepted proposals that touch no span in ``found``, best first."""
-    spans = [s for s in proposals(text) if not any(s[1] < b and a < s[2] for _, a, b in found)]
+    strict = sorted((a, b) for _, a, b in found)
+    # Spans of different kinds may overlap; the furthest end so far keeps the ends ascending.
+    starts, ends = [a for a, _ in strict], list(accumulate((b for _, b in strict), max))
+    spans = [s for s in proposals(text) if not _touches(starts, ends, s[1], s[2])]
     if not spans:
         return []
     scores = model.score(np.array([describe(text, s) for s in spans], float))
     added: list[Span] = []
+    starts, ends = [], []
     for i in np.argsort(-scores, kind="stable"):
         _, start, end = spans[i]
-        if scores[i] >= model.threshold and not any(start < b and a < end for _, a, b in added):
+        if scores[i] >= model.threshold and not _touches(starts, ends, start, end):
             added.append(spans[i])
+            insort(starts, start)
+            insort(ends, end)
     return added
 
 

@@ -282,3 +282,13 @@ def test_pieces_encode_like_whole_texts():
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(5000)]
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_touching_spans_are_found():
+    draw = random.Random(4)
+    for _ in range(500):
+        spans = sorted((a, a + draw.randrange(1, 9)) for a in draw.choices(range(60), k=draw.randrange(6)))
+        starts, ends = [a for a, _ in spans], [max(b for _, b in spans[: i + 1]) for i in range(len(spans))]
+        start = draw.randrange(60)
+        end = start + draw.randrange(1, 9)
+        assert personal_data._touches(starts, ends, start, end) == any(start < b and a < end for a, b in spans)
