@@ -6,6 +6,7 @@ from support import data_dir
 from pyspark.sql import functions as F
 
 from savings_engine.functions.conversions import decimals_to_double, reformat_timestamp_text
+from savings_engine.operators import offers
 from savings_engine.plans import clearance, offer_feeds, publish, quality, reports
 
 TABLES = data_dir("sf0.001")
@@ -106,3 +107,21 @@ def test_feeds_have_the_savings_record_schema(spark, job):
     from savings_engine.schemas import SAVINGS_RECORD, same_types
 
     assert same_types(job(spark, TABLES).schema, SAVINGS_RECORD)
+
+
+def test_audience_rows_are_grouped_in_bounded_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(offers, "ROWS_PER_TASK", 10)
+    live = "timestamp_ntz'2026-03-01 00:00:00' AS start_datetime, timestamp_ntz'2026-03-31 00:00:00' AS end_datetime"
+    made_up = {
+        "offers": f"SELECT id AS offer_id, 'TIO' AS offer_source, {live}, '' AS time_zone, 'AMOUNT_OFF' AS discount_type, "
+        "1D AS discount_value, array('') AS applicable_channel, array(1) AS club_list, array('') AS labels FROM range(2)",
+        "member_offers": "SELECT id % 3 AS offer_id, nullif(id % 25, 7) AS membership_id FROM range(90)",
+        "offer_items": "SELECT 0L AS offer_id, 1L AS item_number, '' AS product_id, '' AS item_type",
+        "club_overrides": f"SELECT 0L AS offer_id, 1 AS club_number, {live}",
+    }
+    for name, text in made_up.items():
+        spark.sql(text).write.parquet(f"{scratch_dir}/{name}.parquet")
+    clean = quality.member_offer_cleanup(spark, scratch_dir)
+    assert ", 9), REPARTITION_BY_NUM" in plan_text(clean)
+    audience = [(i % 3, i % 25) for i in range(90)]
+    assert sorted(map(tuple, clean.collect())) == sorted({(o, m) for o, m in audience if o < 2 and m != 7})
