@@ -167,7 +167,9 @@ def offer_summary(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAUL
     offers = _live_valid(t, as_of).select("offer_id", "offer_source")
     ids = offers.select("offer_id")
     members = (
-        t.member_offers.join(ids, "offer_id", "left_semi")
+        ops.dealt_by(
+            t.member_offers.join(ids, "offer_id", "left_semi"), t.member_offers, "offer_id", "membership_id"
+        )
         .groupBy("offer_id")
         .agg(
             F.count(F.lit(1)).alias("member_rows"),

@@ -122,6 +122,11 @@ def test_audience_rows_are_grouped_in_bounded_tasks(spark, scratch_dir, monkeypa
     for name, text in made_up.items():
         spark.sql(text).write.parquet(f"{scratch_dir}/{name}.parquet")
     clean = quality.member_offer_cleanup(spark, scratch_dir)
-    assert ", 9), REPARTITION_BY_NUM" in plan_text(clean)
+    summary = reports.offer_summary(spark, scratch_dir)
+    for job in (clean, summary):
+        assert ", 9), REPARTITION_BY_NUM" in plan_text(job)
     audience = [(i % 3, i % 25) for i in range(90)]
     assert sorted(map(tuple, clean.collect())) == sorted({(o, m) for o, m in audience if o < 2 and m != 7})
+    distinct = {o: len({m for p, m in audience if p == o and m != 7}) for o in (0, 1)}
+    found = {r.offer_id: (r.member_rows, r.distinct_members, r.item_rows, r.override_rows) for r in summary.collect()}
+    assert found == {0: (30, distinct[0], 1, 1), 1: (30, distinct[1], 0, 0)}
