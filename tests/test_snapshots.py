@@ -1,16 +1,21 @@
 """Snapshots of warehouse tables, from files, queries and a connector."""
 
 import os
+import sys
 from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader
 from support import data_dir
 
 from savings_engine.plans import clearance, snapshots
 from savings_engine.sources.tables import SchemaMismatch
 
+# Spark's workers cannot import this file, so its connector is sent whole.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class PriceStore(DataSource):
     """A made-up connector: a table, or a query for the rows of one item."""
