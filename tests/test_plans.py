@@ -130,3 +130,22 @@ def test_audience_rows_are_grouped_in_bounded_tasks(spark, scratch_dir, monkeypa
     distinct = {o: len({m for p, m in audience if p == o and m != 7}) for o in (0, 1)}
     found = {r.offer_id: (r.member_rows, r.distinct_members, r.item_rows, r.override_rows) for r in summary.collect()}
     assert found == {0: (30, distinct[0], 1, 1), 1: (30, distinct[1], 0, 0)}
+
+
+def test_record_checks_write_no_whole_lists(spark):
+    """Lists of a very large audience pass the size limit of a row."""
+    plan = publish.savings_record_checks(spark, TABLES)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS savingsId#" in plan
+    assert "AS clubOverrides#" not in plan
+
+
+def test_record_checks_count_faults(spark):
+    items = "array(named_struct('itemId', 2L), named_struct('itemId', 1L))"
+    # Made-up records: one in order, one with every fault.
+    records = spark.sql(
+        "SELECT 'broad' AS feed, '1' AS savingsId, 1.0BD AS discountValue, array('9', '10') AS members, "
+        f"sort_array({items}) AS items, array(1) AS clubOverrides UNION ALL "
+        f"SELECT 'broad', '1', 0.0BD, array('10', '9'), {items}, array() UNION ALL "
+        "SELECT 'broad', '2', NULL, NULL, array(), array(2, 1)"
+    )
+    assert [tuple(r) for r in publish.record_checks(records).collect()] == [("broad", 3, 1, 1, 1, 1, 1, 2, 1)]
