@@ -151,6 +151,6 @@ def test_record_checks_count_faults(spark):
     assert [tuple(r) for r in publish.record_checks(records).collect()] == [("broad", 3, 1, 1, 1, 1, 1, 2, 1)]
 
 
-@pytest.mark.parametrize("job", [publish.savings_snapshot_merge, quality.mapping_quality_report])
+@pytest.mark.parametrize("job", [publish.savings_daily_diff, publish.savings_snapshot_merge, quality.mapping_quality_report])
 def test_audiences_are_only_counted_where_members_are_not_read(spark, job):
     assert "membership_id" not in plan_text(job(spark, TABLES))
