@@ -114,12 +114,10 @@ def offer_audience_overlap(
     spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, min_shared: int = 100
 ) -> DataFrame:
     """Pairs of live personalized offers sharing at least ``min_shared`` members."""
-    audience = (
-        _live_personalized_audience(Tables(spark, tables_dir), as_of)
-        .filter(F.col("membership_id").isNotNull())
-        .select("offer_id", "membership_id")
-        .distinct()
-    )
+    t = Tables(spark, tables_dir)
+    held = _live_personalized_audience(t, as_of).filter(F.col("membership_id").isNotNull()).select("offer_id", "membership_id")
+    # Dealt by member, repeats meet in a task, and so do the offers of each member.
+    audience = ops.dealt_by(held, t.member_offers, "membership_id").distinct()
     return graph.audience_overlap(audience, min_shared)
 
 

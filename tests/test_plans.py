@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from savings_engine.functions.conversions import decimals_to_double, reformat_timestamp_text
 from savings_engine.operators import offers
-from savings_engine.plans import clearance, offer_feeds, publish, quality, reports
+from savings_engine.plans import analytics, clearance, offer_feeds, publish, quality, reports
 
 TABLES = data_dir("sf0.001")
 
@@ -154,3 +154,11 @@ def test_record_checks_count_faults(spark):
 @pytest.mark.parametrize("job", [publish.savings_daily_diff, publish.savings_snapshot_merge, quality.mapping_quality_report])
 def test_audiences_are_only_counted_where_members_are_not_read(spark, job):
     assert "membership_id" not in plan_text(job(spark, TABLES))
+
+
+def test_overlap_deals_audiences_by_member(spark, monkeypatch):
+    whole = analytics.offer_audience_overlap(spark, TABLES, min_shared=2).collect()
+    monkeypatch.setattr(offers, "ROWS_PER_TASK", 100)
+    dealt = analytics.offer_audience_overlap(spark, TABLES, min_shared=2)
+    assert ", 12), REPARTITION_BY_NUM" in plan_text(dealt)
+    assert whole and sorted(map(tuple, dealt.collect())) == sorted(map(tuple, whole))
