@@ -23,6 +23,9 @@ DISCOUNTED_ITEMS = ("", "DiscountedItem", "discountedItems")
 
 CLEARANCE = "Clearance"
 
+# Price actions that one task turns into histories, which are many times larger.
+ACTIONS_PER_TASK = 100_000
+
 
 def discounted_items(offer_items: DataFrame) -> DataFrame:
     """Distinct ``offer_id`` and ``item_number`` of the items that offers discount."""
@@ -216,7 +219,7 @@ def _price_rows(actions: DataFrame) -> DataFrame:
 def price_history(actions: DataFrame) -> DataFrame:
     """The rows of :func:`offer_price_history`."""
     keys = ["itemnbr", "clubnbr"]
-    rows = _price_rows(actions)
+    rows = _price_rows(ops.dealt_by(actions, actions, *keys, rows_per_task=ACTIONS_PER_TASK))
     # Prices can only change on a row's first day or the day after its last.
     changes = rows.select(*keys, F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("valid_from"))
     in_time = Window.partitionBy(*keys).orderBy("valid_from")

@@ -56,6 +56,18 @@ def test_price_history_day_by_day(spark):
         assert r.saving == (saved if saved > 0 else None)
 
 
+def tasks_of(frame):
+    """How many tasks hold rows of the result."""
+    return frame.select(prices.F.spark_partition_id()).distinct().count()
+
+
+def test_price_history_is_spread_by_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(prices, "ACTIONS_PER_TASK", 50, raising=False)
+    rows = [(i, 1, "BP", Decimal(1 + i % 3), FIRST, None) for i in range(400)]
+    history = prices.price_history(spark.createDataFrame(rows, RAW_SCHEMAS["retail_actions"]))
+    assert history.count() == 400 and tasks_of(history) == 8
+
+
 def test_price_history_agrees_with_the_daily_price(spark):
     history = prices.offer_price_history(spark, data_dir("odd")).checkpoint()
     for day in (date(2025, 11, 3), date(2026, 3, 15), date(2026, 6, 1)):
