@@ -23,8 +23,10 @@ DISCOUNTED_ITEMS = ("", "DiscountedItem", "discountedItems")
 
 CLEARANCE = "Clearance"
 
-# Price actions that one task turns into histories, which are many times larger.
+# Price actions that one task turns into histories, and offer windows at single
+# clubs that one task sorts.  Both are many times larger there than when shuffled.
 ACTIONS_PER_TASK = 100_000
+WINDOWS_PER_TASK = 500_000
 
 
 def discounted_items(offer_items: DataFrame) -> DataFrame:
@@ -173,14 +175,18 @@ def offer_stacking_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     first instant with that many.
 
     Offers travel as fields of clubs and are told apart by club only after
-    the shuffle, which also spreads an item with very many offers.
+    the shuffle, which also spreads an item with very many offers.  The number
+    of tasks follows from how many rows there are then, not from what is shuffled.
     """
     t = Tables(spark, tables_dir)
     offers = t.offers.filter(ops.from_sources(BROAD_SOURCES) & ops.has_valid_discount())
     windows = ops.club_windows(offers, t.club_overrides).filter("window_start <= window_end")
     items = t.offer_items.filter("item_number IS NOT NULL").select("offer_id", "item_number").distinct()
     fields = items.join(pack_clubs(windows, ["offer_id", "window_start", "window_end"]), "offer_id")
-    by_club = fields.repartition("item_number", "field").select(
+    clubs_listed = windows.groupBy("offer_id").agg(F.count(F.lit(1)).alias("clubs"))
+    items_listed = items.groupBy("offer_id").agg(F.count(F.lit(1)).alias("items"))
+    total = clubs_listed.join(items_listed, "offer_id").agg(F.sum(F.col("clubs") * F.col("items"))).first()[0] or 0
+    by_club = fields.repartition(total // WINDOWS_PER_TASK + 1, "item_number", "field").select(
         "item_number", "field", F.explode(clubs_of(F.col("field"), F.col("clubs"))).alias("club"), "window_start", "window_end"
     )
     peaks = most_at_once(by_club, ["item_number", "field", "club"], "window_start", "window_end").filter("peak > 1")

@@ -68,6 +68,22 @@ def test_price_history_is_spread_by_its_rows(spark, monkeypatch):
     assert history.count() == 400 and tasks_of(history) == 8
 
 
+def test_stacked_offers_are_spread_by_their_windows(spark, monkeypatch, tmp_path):
+    """Two made-up offers with 40 items at 64 clubs: few rows until clubs are told apart."""
+    monkeypatch.setattr(prices, "WINDOWS_PER_TASK", 1000, raising=False)
+    start, end = datetime(2026, 3, 1), datetime(2026, 3, 9)
+    given = {"offer_source": "BROADREACH", "start_datetime": start, "end_datetime": end, "discount_type": "AMOUNT_OFF"}
+    offers = [given | {"offer_id": i, "discount_value": 1.0, "club_list": list(range(64))} for i in (1, 2)]
+    items = [{"offer_id": i, "item_number": n} for i in (1, 2) for n in range(40)]
+    for name, rows in (("offers", offers), ("offer_items", items), ("club_overrides", [])):
+        schema = RAW_SCHEMAS[name]
+        rows = [tuple(row.get(f.name) for f in schema) for row in rows]
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = prices.offer_stacking_peaks(spark, str(tmp_path))
+    assert found.filter("offers_total = 2 AND peak_offers = 2").count() == found.count() == 40 * 64
+    assert tasks_of(found) > 3
+
+
 def test_price_history_agrees_with_the_daily_price(spark):
     history = prices.offer_price_history(spark, data_dir("odd")).checkpoint()
     for day in (date(2025, 11, 3), date(2026, 3, 15), date(2026, 6, 1)):
