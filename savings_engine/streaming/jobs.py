@@ -145,18 +145,19 @@ def audience_count_updates(
     file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Running member rows per live personalized offer (stream-static join)."""
+    """Running member rows per live personalized offer (stream-static join).
+
+    Rows are counted before they meet the offers, so a task holds one row per
+    offer for the join, however large an audience is.
+    """
     members = read_table_stream(
         spark, source_dir, RAW_SCHEMAS["member_offers"], file_pattern, files_per_batch
     )
     live = ops.live_offers(Tables(spark, offers_dir).offers, as_of, PERSONALIZED_SOURCES).select(
         "offer_id"
     )
-    return (
-        members.join(live, "offer_id")
-        .groupBy("offer_id")
-        .agg(F.count(F.lit(1)).alias("number_of_members"))
-    )
+    counted = members.groupBy("offer_id").agg(F.count(F.lit(1)).alias("number_of_members"))
+    return counted.join(live, "offer_id")
 
 
 def offer_start_updates(

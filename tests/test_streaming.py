@@ -90,3 +90,9 @@ def test_window_streams_count_late_rows(spark, scratch_dir, table):
     runner.start_updates(updates, sink, ckpt).awaitTermination()
     final = runner.read_latest(spark, sink, keys, schema)
     assert rows(final, final.columns) == rows(expected, expected.columns)
+
+
+def test_audience_rows_are_counted_before_they_meet_offers(spark):
+    updates = jobs.audience_count_updates(spark, TABLES, TABLES, jobs.DEFAULT_AS_OF, "member_offers.parquet")
+    plan = updates._jdf.queryExecution().analyzed().toString()
+    assert 0 <= plan.index("Join") < plan.index("Aggregate")
