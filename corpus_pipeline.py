@@ -7,6 +7,7 @@ columns they came with; the last describes the token files it writes.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from savings_engine.llm.jaccard import similar_documents
 from savings_engine.llm.language import identify_languages
 from savings_engine.llm.mixing import mix_sources
 from savings_engine.llm.queries import train_language_model, write_and_index_tokens
+from savings_engine.llm.sieve import build_sieve, passes
 from savings_engine.session import fresh_folder
 from savings_engine.sources.tables import read_parquet, table_path
 
@@ -41,15 +43,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of every group that shares
-    80% of its five-word shingles.  Documents without an id stay."""
-    found = similar_documents(docs)
-    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    80% of its five-word shingles.  Documents without an id stay.
+
+    Most ids stay and stand in one row.  A sieve of all others tells those rows
+    apart where they are read, so their texts are not shuffled.
+    """
+    leaves = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("leaves")
+    ids = similar_documents(docs).filter("doc_id IS NOT NULL").groupBy("doc_id").agg(leaves, F.count(F.lit(1)).alias("rows"))
+    unsure = ids.filter("leaves OR rows > 1").select("doc_id", "leaves").checkpoint()
+    sieve = build_sieve(unsure.select(F.xxhash64("doc_id")))
+
+    @F.arrow_udf("boolean")
+    def may_be_unsure(hashes: pa.Array) -> pa.Array:
+        return pa.array(passes(sieve.value, hashes.to_numpy(zero_copy_only=False)))
+
+    found = may_be_unsure(F.xxhash64("doc_id"))
     copy = F.row_number().over(
         Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("doc_id")
     )
-    rows = docs.join(dropped, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    rows = rows.withColumn("copy", copy)
-    return rows.filter((F.col("copy") == 1) | F.col("doc_id").isNull()).select("row.*")
+    rows = docs.filter(found).join(unsure.filter("leaves"), "doc_id", "left_anti")
+    rows = rows.select(F.struct(*docs.columns).alias("row"), "doc_id", "text").withColumn("copy", copy)
+    rows = rows.filter((F.col("copy") == 1) | F.col("doc_id").isNull()).select("row.*")
+    return docs.filter(~found).union(rows)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

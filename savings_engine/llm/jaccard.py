@@ -237,12 +237,18 @@ def _prefixes_agree(percent: int) -> Column:
 
 def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int, crowded) -> DataFrame:
     """The pairs of set ids (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct().checkpoint()
-    known = _in_pairs(classes.select("set_id", "n", "prefix", "sketch"), pairs)
+    pairs = pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
+
+    def with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        joined = pairs.join(known.alias("a"), F.col("x") == F.col("a.set_id"))
+        return joined.join(known.alias("b"), F.col("y") == F.col("b.set_id"))
+
+    # Sketches are short and rule out most pairs, so prefixes travel only for the rest.
+    sketched = with_both(pairs, classes.select("set_id", "n", "sketch")).filter(_may_agree(percent, SKETCH_WORDS))
+    pairs = sketched.select("x", "y").checkpoint()
+    known = _in_pairs(classes.select("set_id", "n", "prefix"), pairs)
     pairs = (
-        pairs.join(known.alias("a"), F.col("x") == F.col("a.set_id"))
-        .join(known.alias("b"), F.col("y") == F.col("b.set_id"))
-        .filter(_may_agree(percent, SKETCH_WORDS))
+        with_both(pairs, known)
         .filter(_prefixes_agree(percent))
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
         .checkpoint()

@@ -44,6 +44,18 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark, docs):
     assert kept.columns == docs.columns and ids(kept) == ids(docs)
 
 
+def test_near_duplicate_stage_shuffles_only_texts_in_doubt(spark, docs):
+    """Repeated rows leave one, and rows without an id all stay, as made up here."""
+    unnamed = docs.filter("doc_id < 3").selectExpr("CAST(NULL AS long) AS doc_id", "concat(text, ' x y z') AS text", "lang", "source")
+    given = docs.union(docs.filter("doc_id < 9")).union(unnamed).union(unnamed).checkpoint()
+    kept = pipeline.drop_near_duplicates(spark, given, "")
+    assert ids(kept) == ids(docs) + Counter({None: 4})
+    lines = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    place = lines[next(i for i, line in enumerate(lines) if "Union" in line) + 1].index(":")
+    kept_as_read = [line for line in lines if line[place : place + 1] == ":"]
+    assert kept_as_read and not any("Exchange" in line for line in kept_as_read)
+
+
 def test_benchmark_stage_drops_passages(spark, docs, tmp_path):
     passage = " ".join(docs.filter("doc_id = 7").first().text.split()[20:40])
     items = spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string")
