@@ -49,6 +49,10 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered pieces."""
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -77,14 +81,14 @@ class PieceEncoder:
         """Ids of every text as little-endian unsigned 32-bit integers."""
         split = [_PIECE.findall(text) for text in texts]
         if self.held > CACHE_BYTES:
-            self.known, self.held = {}, 0
+            self.forget()
         self._learn([p for p in set().union(*split) if p not in self.known])
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 @cache
 def _encoder(definition: str) -> PieceEncoder:
-    """One encoder per Python worker, kept from task to task."""
+    """One encoder per Python worker, kept from task to task without its pieces."""
     return PieceEncoder(definition)
 
 
@@ -122,6 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row : row + 500], pa.array(counts), lists], schema.names
                 )
+        encoder.forget()  # the worker lives on, and later jobs need its memory
 
     (
         docs.select("doc_id", "text")

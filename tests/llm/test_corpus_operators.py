@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from savings_engine.llm import captures, jaccard, language, mixing, page_text, personal_data, repeats, rules, token_files
@@ -88,6 +89,21 @@ def test_token_files_round_trip(spark, odd_documents):
     assert Counter((r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in found.collect()) == expected
 
 
+def test_workers_drop_pieces_after_encoding(spark, odd_documents):
+    path, file = fresh_folder(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(odd_documents, path, file, end_id=2)
+    with open(file, encoding="utf-8") as f:
+        definition = spark.sparkContext.broadcast(f.read())
+    tasks = spark.sparkContext.defaultParallelism
+
+    def held(batches):
+        for batch in batches:
+            yield batch.set_column(0, "id", pa.array([token_files._encoder(definition.value).held] * len(batch), pa.int64()))
+
+    found = spark.range(0, tasks, 1, tasks).mapInArrow(held, "id long").collect()
+    assert [r.id for r in found] == [0] * tasks
+
+
 def test_languages_and_switches(spark, odd_documents):
     # Two invented languages with their own letters.
     rng = np.random.default_rng(1)
